@@ -43,3 +43,37 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     """The first k rows of a total order with their rank 1..k (the window sees k rows only)."""
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def running_sum(df: DataFrame, partition: list[str], order: list[Column], value: str,
+                out: str, min_out: str | None = None) -> DataFrame:
+    """Inclusive running sum of ``value`` within ``partition`` in ``order``, without one task
+    per partition group.
+
+    Rows are range-partitioned on (partition, order) and tagged with their Spark partition
+    and row; each Spark partition sums locally, and a small table of per-(partition group,
+    Spark partition) totals supplies the offsets.  With ``min_out`` it also returns the
+    running minimum of the sum over all earlier rows of the group (0 before the first row).
+    """
+    tagged = (df.repartitionByRange(*[F.col(p) for p in partition], *order)
+                .sortWithinPartitions(*[F.col(p) for p in partition], *order)
+                .withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = tagged.withColumn("_part", F.shiftright("_mid", 33))
+    local_w = Window.partitionBy("_part", *partition).orderBy("_mid")
+    tagged = tagged.withColumn("_local", F.sum(value).over(local_w))
+    if min_out:
+        tagged = tagged.withColumn("_lmin_prev", F.coalesce(
+            F.min("_local").over(local_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(None)))
+    parts = tagged.groupBy(*partition, "_part").agg(F.sum(value).alias("_tot"), F.min("_local").alias("_lmin"))
+    part_w = Window.partitionBy(*partition).orderBy("_part")
+    parts = parts.withColumn("_off", F.coalesce(F.sum("_tot").over(part_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    if min_out:
+        parts = parts.withColumn("_gmin_prev", F.least(F.lit(0), F.coalesce(
+            F.min(F.col("_off") + F.col("_lmin")).over(part_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    keep = [*partition, "_part", "_off"] + (["_gmin_prev"] if min_out else [])
+    joined = tagged.join(F.broadcast(parts.select(*keep)), [*partition, "_part"])
+    joined = joined.withColumn(out, F.col("_off") + F.col("_local"))
+    if min_out:
+        joined = joined.withColumn(min_out, F.least(
+            F.col("_gmin_prev"), F.coalesce(F.col("_off") + F.col("_lmin_prev"), F.col("_gmin_prev"))))
+    return joined.drop("_mid", "_part", "_local", "_off", "_lmin_prev", "_gmin_prev")
