@@ -156,3 +156,24 @@ def top_correlated_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
                  .filter((F.col("_xi") < F.col("_yi")) & F.col("coefficient").isNotNull()))
     top = RK.top_k(upper, [F.desc("coefficient"), F.asc("_xi"), F.asc("_yi")], k)
     return top.select("rank", "x", "y", "coefficient")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Ranking B's entries numbered in page order, with parsed counts and ratios.
+RANKING_ENTRIES_B_SQL = """
+WITH pages AS (
+  SELECT page, from_json(body, '{"data": [{"name": "VARCHAR", "aliases": "VARCHAR", "rank": "VARCHAR",
+      "location": "VARCHAR", "stats_number_students": "VARCHAR", "stats_student_staff_ratio": "VARCHAR",
+      "stats_pc_intl_students": "VARCHAR"}]}').data AS data
+  FROM ranking_docs WHERE source = 'B'),
+entries AS (SELECT page, unnest(generate_series(1, len(data))) AS i, data FROM pages)
+SELECT row_number() OVER (ORDER BY page, i) AS position, data[i].name AS name, data[i].aliases AS aliases,
+       TRY_CAST(replace(data[i].rank, '=', '') AS INTEGER) AS rank, data[i].location AS location,
+       TRY_CAST(regexp_replace(data[i].stats_number_students, '[,\\s]', '', 'g') AS BIGINT) AS students,
+       CASE WHEN TRY_CAST(regexp_replace(data[i].stats_student_staff_ratio, '[=,\\s]', '', 'g') AS DOUBLE) <> 0
+            THEN 1.0 / TRY_CAST(regexp_replace(data[i].stats_student_staff_ratio, '[=,\\s]', '', 'g') AS DOUBLE) END
+         AS staff_per_student,
+       TRY_CAST(regexp_replace(data[i].stats_pc_intl_students, '[%\\s]', '', 'g') AS DOUBLE) / 100.0 AS intl_share
+FROM entries
+"""

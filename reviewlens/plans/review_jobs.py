@@ -293,3 +293,51 @@ def approx_top_products(spark: SparkSession, data_dir: str, share: float = 0.01,
     return (agg.select("n", F.explode("top").alias("t"))
                .filter(F.col("t.count") >= F.lit(0.75 * share) * F.col("n"))
                .select(F.col("t.item").alias("asin"), F.col("t.count").cast("bigint").alias("reviews")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Ids of the feed with more than one record, and whether all their records are equal.
+REVIEW_KEY_REPEATS_SQL = """
+SELECT review_id, count(*) AS occurrences,
+       count(DISTINCT (asin, reviewerID, reviewerName, helpful, reviewText, overall, summary,
+                       unixReviewTime, reviewTime, ingest_time)) = 1 AS identical
+FROM product_reviews GROUP BY review_id HAVING count(*) > 1
+"""
+
+# Distinct disclosure rules holding a stop word (first word's stop word preferred).
+DEAD_DISCLOSURE_RULES_SQL = """
+SELECT DISTINCT r.first, r.second, coalesce(s1.word, s2.word) AS stop_word
+FROM disclosure_rules r
+LEFT JOIN stop_words s1 ON lower(r.first) = s1.word
+LEFT JOIN stop_words s2 ON lower(r.second) = s2.word
+WHERE s1.word IS NOT NULL OR s2.word IS NOT NULL
+"""
+
+# Phrase flags of the cleaned reviews (non-blank text, a review time, one row per id).
+FLAG_DISCLOSURE_PHRASES_SQL = r"""
+WITH clean AS (
+  SELECT DISTINCT review_id, reviewText FROM product_reviews
+  WHERE reviewText IS NOT NULL
+    AND NOT regexp_matches(reviewText, '^[\t\n\x{0b}\f\r \p{Z}\x{85}\x{1c}-\x{1f}]*$')
+    AND unixReviewTime IS NOT NULL AND unixReviewTime <> 0),
+hits AS (
+  SELECT review_id,
+         CAST(contains(reviewText, 'unbiased review') AS INTEGER) + CAST(contains(reviewText, 'honest review') AS INTEGER)
+       + CAST(contains(reviewText, 'in exchange for') AS INTEGER) + CAST(contains(reviewText, 'disclaimer') AS INTEGER) AS n
+  FROM clean)
+SELECT review_id, n > 0 AS flagged, CAST(n AS INTEGER) AS phrase_count FROM hits
+"""
+
+# Raw metadata lines whose quoted asin is reviewed somewhere in the feed.
+FETCH_REVIEWED_METADATA_SQL = r"""
+WITH keyed AS (
+  SELECT file_name, line,
+         CASE WHEN regexp_matches(line, '[''"]asin[''"]\s*:\s*[uU]?''')
+              THEN regexp_extract(line, '[''"]asin[''"]\s*:\s*[uU]?''([^'']*)''', 1)
+              ELSE regexp_extract(line, '[''"]asin[''"]\s*:\s*[uU]?"([^"]*)"', 1) END AS asin,
+         regexp_matches(line, '[''"]asin[''"]\s*:\s*[uU]?(''[^'']*''|"[^"]*")') AS has_asin
+  FROM product_lines)
+SELECT file_name, line FROM keyed
+WHERE has_asin AND asin IN (SELECT asin FROM product_reviews)
+"""

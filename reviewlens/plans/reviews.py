@@ -32,12 +32,15 @@ PRODUCT_COLUMNS = ["asin", "title", "price", "price_tier", "categories", "main_c
                    "sales_rank_category", "sales_rank", "brand"]
 JOINED_COLUMNS = ENRICHED_REVIEW_COLUMNS + PRODUCT_COLUMNS[1:]
 
+# A review text that is empty or only white space (ASCII, Unicode separators, NEL, 0x1c-0x1f).
+BLANK_TEXT = r"^[\t\n\x{0b}\f\r \p{Z}\x{85}\x{1c}-\x{1f}]*$"
+
 
 # ---------------------------------------------------------------- reviews
 
 def clean_reviews(raw: DataFrame) -> DataFrame:
     """Drop rows without text or review time; exact redeliveries collapse to one row per id."""
-    blank = F.col("reviewText").rlike(r"^[\s\p{Z}\x{85}\x{1c}-\x{1f}]*$")
+    blank = F.col("reviewText").rlike(BLANK_TEXT)
     has_text = F.col("reviewText").isNotNull() & ~blank
     has_time = F.col("unixReviewTime").isNotNull() & (F.col("unixReviewTime") != 0)
     return raw.filter(has_text & has_time).dropDuplicates(["review_id"])

@@ -149,3 +149,37 @@ def subject_group_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     group = F.when(F.col("black") == 1, "black").when(F.col("hispan") == 1, "hispanic").otherwise("other")
     counts = subj.groupBy("treat", group.alias("group")).agg(F.count(F.lit(1)).alias("subjects"))
     return ST.shares_within(counts, "subjects", ["treat"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Quartiles of 1978 earnings per arm, whiskers within 1.5 IQR and the outlier count.
+EARNINGS_BOX_STATS_SQL = """
+WITH q AS (SELECT treat, quantile_cont(re78, 0.25) AS q1, quantile_cont(re78, 0.5) AS q2,
+                  quantile_cont(re78, 0.75) AS q3 FROM study_subjects GROUP BY treat)
+SELECT s.treat, q1, q2, q3,
+       min(re78) FILTER (WHERE re78 >= q1 - 1.5 * (q3 - q1) AND re78 <= q3 + 1.5 * (q3 - q1)) AS low_whisker,
+       max(re78) FILTER (WHERE re78 >= q1 - 1.5 * (q3 - q1) AND re78 <= q3 + 1.5 * (q3 - q1)) AS high_whisker,
+       count(*) FILTER (WHERE re78 < q1 - 1.5 * (q3 - q1) OR re78 > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM study_subjects s JOIN q USING (treat) GROUP BY s.treat, q1, q2, q3
+"""
+
+# Share of subjects without 1978 earnings, per arm and per arm and binary covariate.
+ZERO_EARNINGS_RATE_SQL = """
+WITH long AS (
+  SELECT treat, re78, 'all' AS feature, 0 AS value FROM study_subjects
+  UNION ALL SELECT treat, re78, 'black', black FROM study_subjects
+  UNION ALL SELECT treat, re78, 'hispan', hispan FROM study_subjects
+  UNION ALL SELECT treat, re78, 'married', married FROM study_subjects
+  UNION ALL SELECT treat, re78, 'nodegree', nodegree FROM study_subjects)
+SELECT treat, feature, CAST(value AS BIGINT) AS value, count(*) AS subjects, avg(CASE WHEN re78 = 0 THEN 1.0 ELSE 0.0 END) AS rate
+FROM long GROUP BY ALL
+"""
+
+# Decoded ethnicity group per arm with its share of the arm.
+SUBJECT_GROUP_LABELS_SQL = """
+WITH g AS (SELECT treat, CASE WHEN black = 1 THEN 'black' WHEN hispan = 1 THEN 'hispanic' ELSE 'other' END AS "group"
+           FROM study_subjects)
+SELECT treat, "group", count(*) AS subjects, count(*) / sum(count(*)) OVER (PARTITION BY treat) AS share
+FROM g GROUP BY treat, "group"
+"""

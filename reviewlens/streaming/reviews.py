@@ -38,7 +38,7 @@ def review_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
 
 def valid_reviews(stream: DataFrame) -> DataFrame:
     """Records with a non-blank text and a review time (the batch cleaning rule, per record)."""
-    blank = F.col("reviewText").rlike(r"^[\s\p{Z}\x{85}\x{1c}-\x{1f}]*$")
+    blank = F.col("reviewText").rlike(RV.BLANK_TEXT)
     ok = F.col("reviewText").isNotNull() & ~blank & F.col("unixReviewTime").isNotNull() & (F.col("unixReviewTime") != 0)
     return stream.filter(ok)
 
