@@ -1,10 +1,9 @@
 """Lookups of array elements in small reference tables.
 
-Lexicons, stop lists, tag tables and rule lists are lookup tables of fixed size.  When a
-table holds at most ``max_literal`` keys it is inlined into the plan as a map literal, so
-every executor resolves tokens in place with no shuffle of the large side.  Above that
-bound the same lookup runs as a distributed join: explode with positions, left join, and
-regroup per row id.
+Lexicons, stop lists, tag tables and rule lists are lookup tables.  A table of at most
+``MAX_INLINE_KEYS`` keys is inlined into the plan as a map literal, so every task resolves
+elements in place and nothing is shuffled.  A larger one is joined: explode with
+positions, a broadcast (size-checked) or shuffled join, and a regroup per row id.
 """
 
 from __future__ import annotations
@@ -13,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_LITERAL_KEYS = 50_000
+MAX_BROADCAST_KEYS = 2_000_000
+# Map lookups scan their keys, so only very small tables are inlined as map literals.
+MAX_INLINE_KEYS = 1_024
 
 
 def bounded_rows(df: DataFrame, max_rows: int):
@@ -37,35 +39,42 @@ def literal_map(rows, key: str, values: list[str]) -> Column:
 
 
 class ArrayLookup:
-    """Resolve each element of an array column against a key -> struct(values) table."""
+    """Resolve each element of an array column against a key -> struct(values) table.
+
+    The array is exploded with positions, joined to the table and regrouped per row id.
+    The table is broadcast when it holds at most ``max_broadcast`` keys (checked by
+    counting), so the large side is never shuffled for the join; when the input is already
+    hash-partitioned by the row id (as the de-duplicated review feed is) the regrouping and
+    the join back need no shuffle either.
+    """
 
     def __init__(self, table: DataFrame, key: str, values: list[str],
-                 max_literal: int = MAX_LITERAL_KEYS):
+                 max_broadcast: int = MAX_BROADCAST_KEYS, max_inline: int = MAX_INLINE_KEYS):
         self.table = table.select(key, *values).dropna(subset=[key]).dropDuplicates([key])
         self.key = key
         self.values = values
-        rows = bounded_rows(self.table, max_literal)
+        rows = bounded_rows(self.table, max_inline)
         self.map = literal_map(rows, key, values) if rows is not None else None
-
-    @property
-    def inlined(self) -> bool:
-        return self.map is not None
+        self.small = rows is not None or bounded_rows(self.table.select(key), max_broadcast) is not None
 
     def apply(self, df: DataFrame, id_col: str, array_col: str, out_col: str) -> DataFrame:
-        """Add ``out_col``: for each element of ``array_col``, its struct of values or null.
-
-        ``id_col`` must identify the rows of ``df``; it is only used by the join path.
-        """
+        """Add ``out_col``: for each element of ``array_col``, its struct of values or null."""
         if self.map is not None:
+            # A tiny table is inlined: each row resolves its own elements, nothing moves.
             m = self.map
             return df.withColumn(out_col, F.transform(F.col(array_col), lambda t: F.try_element_at(m, t)))
         exploded = df.select(id_col, F.posexplode(array_col).alias("_pos", "_k"))
         right = self.table.select(F.col(self.key).alias("_k"), F.struct(*self.values).alias("_v"))
+        if self.small:
+            right = F.broadcast(right)
+        value_type = right.schema["_v"].dataType.simpleString()
         regrouped = (exploded.join(right, "_k", "left")
                      .groupBy(id_col)
                      .agg(F.array_sort(F.collect_list(F.struct("_pos", "_v"))).alias("_pv")))
-        return (df.join(regrouped, id_col, "left")
+        # The regrouped side has a row per input row: it grows with the data and is never
+        # broadcast; both sides are partitioned by the row id, so the merge join only sorts.
+        return (df.join(regrouped.hint("shuffle_merge"), id_col, "left")
                   .withColumn(out_col, F.when(F.col(array_col).isNotNull(),
                                               F.coalesce(F.transform("_pv", lambda x: x["_v"]),
-                                                         F.array().cast(f"array<{right.schema['_v'].dataType.simpleString()}>"))))
+                                                         F.array().cast(f"array<{value_type}>"))))
                   .drop("_pv"))

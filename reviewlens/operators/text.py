@@ -45,30 +45,29 @@ def word_class(tag: str | Column) -> Column:
              .when(t.startswith("R"), "adverb").otherwise("noun"))
 
 
-def content_tokens(df: DataFrame, id_col: str, tokens_col: str, stop_words: DataFrame,
-                   out_col: str = "content") -> DataFrame:
-    """Lower-cased tokens without stop words, order and repeats kept."""
-    stops = ArrayLookup(stop_words.select(F.col("word"), F.lit(True).alias("stop")), "word", ["stop"])
+def token_table(stop_words: DataFrame, word_forms: DataFrame) -> DataFrame:
+    """One row per lower-case form: whether it is a stop word, its best tag and lemma."""
+    stops = stop_words.select(F.col("word").alias("form"), F.lit(True).alias("stop")).dropDuplicates(["form"])
+    return stops.join(best_tags(word_forms), "form", "full")
+
+
+def tag_tokens(df: DataFrame, id_col: str, tokens_col: str, stop_words: DataFrame, word_forms: DataFrame,
+               out_col: str = "tagged") -> DataFrame:
+    """Array of struct(token, tag, word_class, lemma) for the non-stop-word tokens, in order.
+
+    Tokens are lower-cased, stop words dropped (order and repeats kept); a token's tag is
+    its form's most frequent tag and its lemma that tag's lemma, else the token itself.
+    One explode and one join resolve stop words, tags and lemmas together.
+    """
+    lookup = ArrayLookup(token_table(stop_words, word_forms), "form", ["stop", "tag", "lemma"])
     lowered = df.withColumn("_lower", F.transform(F.col(tokens_col), lambda t: F.lower(t)))
-    flagged = stops.apply(lowered, id_col, "_lower", "_stop")
-    kept = F.transform(
-        F.filter(F.arrays_zip(F.col("_lower").alias("t"), F.col("_stop").alias("s")),
-                 lambda z: z["s"].isNull()),
-        lambda z: z["t"])
-    return flagged.withColumn(out_col, kept).drop("_lower", "_stop")
-
-
-def tag_and_lemmatize(df: DataFrame, id_col: str, content_col: str, word_forms: DataFrame,
-                      out_col: str = "tagged") -> DataFrame:
-    """Array of struct(token, tag, word_class, lemma) for each content token."""
-    lookup = ArrayLookup(best_tags(word_forms), "form", ["tag", "lemma"])
-    found = lookup.apply(df, id_col, content_col, "_tl")
-    tagged = F.transform(
-        F.arrays_zip(F.col(content_col).alias("t"), F.col("_tl").alias("x")),
-        lambda z: F.struct(z["t"].alias("token"), z["x"]["tag"].alias("tag"),
-                           word_class(z["x"]["tag"]).alias("word_class"),
-                           F.coalesce(z["x"]["lemma"], z["t"]).alias("lemma")))
-    return found.withColumn(out_col, tagged).drop("_tl")
+    found = lookup.apply(lowered, id_col, "_lower", "_info")
+    zipped = F.arrays_zip(F.col("_lower").alias("t"), F.col("_info").alias("x"))
+    kept = F.filter(zipped, lambda z: z["x"]["stop"].isNull())
+    tagged = F.transform(kept, lambda z: F.struct(
+        z["t"].alias("token"), z["x"]["tag"].alias("tag"), word_class(z["x"]["tag"]).alias("word_class"),
+        F.coalesce(z["x"]["lemma"], z["t"]).alias("lemma")))
+    return found.withColumn(out_col, tagged).drop("_lower", "_info")
 
 
 def adjacent_pairs(arr: str | Column) -> Column:
@@ -79,20 +78,31 @@ def adjacent_pairs(arr: str | Column) -> Column:
                       lambda x, y: F.struct(x.alias("first"), y.alias("second")))
 
 
-def flag_bigrams(df: DataFrame, id_col: str, bigrams_col: str, rules: DataFrame) -> DataFrame:
-    """incentivized: some bigram equals an ordered rule; matched: the distinct rules hit, sorted."""
-    rule_keys = rules.select(F.concat_ws(" ", "first", "second").alias("rule"), F.lit(True).alias("hit"))
-    lookup = ArrayLookup(rule_keys, "rule", ["hit"])
+def flag_bigrams(df: DataFrame, id_col: str, bigrams_col: str, rules: DataFrame,
+                 max_inline_rules: int = 10_000) -> DataFrame:
+    """incentivized: some bigram equals an ordered rule; matched: the distinct rules hit, sorted.
+
+    A rule list within ``max_inline_rules`` is inlined and intersected with each review's
+    pairs by hashing (``array_intersect``); a longer list is joined instead.
+    """
+    rule_keys = rules.select(F.concat_ws(" ", "first", "second").alias("rule")).distinct()
     keyed = df.withColumn("_pairs", F.transform(F.col(bigrams_col),
                                                 lambda b: F.concat_ws(" ", b["first"], b["second"])))
-    hits = lookup.apply(keyed, id_col, "_pairs", "_hits")
-    matched = F.array_sort(F.array_distinct(F.transform(
-        F.filter(F.arrays_zip(F.col("_pairs").alias("p"), F.col("_hits").alias("h")),
-                 lambda z: z["h"].isNotNull()),
-        lambda z: z["p"])))
-    return (hits.withColumn("matched", F.coalesce(matched, F.array().cast("array<string>")))
-                .withColumn("incentivized", F.size("matched") > 0)
-                .drop("_pairs", "_hits"))
+    rows = bounded_rows(rule_keys, max_inline_rules)
+    if rows is not None:
+        inline = F.array(*[F.lit(r["rule"]) for r in rows]).cast("array<string>")
+        matched = F.array_sort(F.array_distinct(F.array_intersect(F.col("_pairs"), inline)))
+        out = keyed.withColumn("matched", matched)
+    else:
+        lookup = ArrayLookup(rule_keys.withColumn("hit", F.lit(True)), "rule", ["hit"])
+        hits = lookup.apply(keyed, id_col, "_pairs", "_hits")
+        matched = F.array_sort(F.array_distinct(F.transform(
+            F.filter(F.arrays_zip(F.col("_pairs").alias("p"), F.col("_hits").alias("h")),
+                     lambda z: z["h"].isNotNull()), lambda z: z["p"])))
+        out = hits.withColumn("matched", matched).drop("_hits")
+    return (out.withColumn("matched", F.coalesce("matched", F.array().cast("array<string>")))
+               .withColumn("incentivized", F.size("matched") > 0)
+               .drop("_pairs"))
 
 
 def flag_phrases(text: str | Column, phrases: list[str] = DISCLOSURE_PHRASES) -> dict[str, Column]:
@@ -139,66 +149,83 @@ def sentiment_scores(df: DataFrame, id_col: str, text_col: str, lexicon: DataFra
     """Add positive, negative and neutral shares and a compound score in [-1, 1].
 
     Words are whitespace-separated so emoticons and contractions survive; each is looked up
-    lower-cased with surrounding punctuation removed.  Rules: capitals emphasise (when the
+    lower-cased with its leading and trailing punctuation removed (a word made only of
+    punctuation, such as an emoticon, is kept whole).  Rules: capitals emphasise (when the
     text mixes cases), degree words up to three words before strengthen or weaken, a
     negation up to three words before flips and damps, the first contrast word halves what
     comes before it and strengthens what follows, and '!' or '?' marks add emphasis.
 
-    Plan: explode words with positions, join the lexicon (broadcast when its size is
-    within bound), read the three preceding words with ``lag`` over a window per text,
-    and sum per text.  When ``df`` is already hash-partitioned by ``id_col`` (as the
-    de-duplicated review feed is) the window and the aggregate add no shuffle.
+    Plan: strip punctuation over the whole text, explode words with positions, join the
+    lexicon (broadcast when within its size bound), read the three preceding words and
+    whether a contrast word came earlier from one ``lag``/running window per text, and sum
+    per text.  Facts about the whole text (mixed capitals, any contrast) are settled in
+    that final aggregate, which carries both capital variants of every sum.  When ``df`` is
+    hash-partitioned by ``id_col`` (as the de-duplicated review feed is) the window and the
+    aggregate add no shuffle.
     """
     entries = lexicon_entries(lexicon)
     if bounded_rows(entries.select("token"), max_broadcast_keys) is not None:
         entries = F.broadcast(entries)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    bare_word = F.col("_word")
-    stripped = F.regexp_replace(bare_word, r"^\p{P}+|\p{P}+$", "")
-    bare = F.when(stripped == "", bare_word).otherwise(stripped)
-    words = (df.select(id_col, F.posexplode(F.filter(F.split(F.trim(text), r"\s+"), lambda w: w != ""))
-                       .alias("_pos", "_word"))
-               .select(id_col, "_pos", F.lower(bare).alias("token"),
-                       (bare.rlike(r"\p{Lu}") & (F.upper(bare) == bare)).alias("_caps")))
-    words = words.join(entries, "token", "left")
-
-    in_text = Window.partitionBy(id_col)
-    ordered = in_text.orderBy("_pos")
-    zero, one = F.lit(0.0), F.lit(1.0)
-    n_caps = F.sum(F.col("_caps").cast("int")).over(in_text)
-    caps_diff = (n_caps > 0) & (n_caps < F.count(F.lit(1)).over(in_text))
-    first_contrast = F.min(F.when(F.col("mod_kind") == "contrast",
-                                  F.struct(F.col("_pos").alias("p"), F.col("mod_weight").alias("w")))).over(in_text)
-    words = words.select(
-        id_col, "_pos", "_caps", F.coalesce("valence", zero).alias("_b"),
-        caps_diff.alias("_cd"), first_contrast.alias("_fc"),
-        *[F.lag(c, j).over(ordered).alias(f"_{c}{j}") for j in (1, 2, 3)
-          for c in ("mod_kind", "mod_weight", "_caps")])
+    # Leading punctuation before a non-punctuation character, trailing after one.
+    stripped = F.regexp_replace(text, r"(?<![^\s])\p{P}+(?=[^\s\p{P}])|(?<=[^\s\p{P}])\p{P}+(?![^\s])", "")
+    words = F.filter(F.split(F.trim(stripped), r"\s+"), lambda w: w != "")
+    w = F.col("_word")
+    exploded = (df.select(id_col, F.posexplode(words).alias("_pos", "_word"))
+                  .select(id_col, "_pos", F.lower(w).alias("token"),
+                          ((F.lower(w) != w) & (F.upper(w) == w)).alias("_caps")))
+    exploded = exploded.join(entries, "token", "left")
+    ordered = Window.partitionBy(id_col).orderBy("_pos")
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    is_contrast = F.coalesce(F.col("mod_kind") == "contrast", F.lit(False))
+    rows = exploded.select(
+        id_col, "_caps", F.coalesce("valence", F.lit(0.0)).alias("_b"), is_contrast.alias("_is_c"),
+        F.coalesce(F.max(is_contrast.cast("int")).over(earlier), F.lit(0)).alias("_after"),
+        F.first(F.when(is_contrast, F.col("mod_weight")), ignorenulls=True).over(earlier).alias("_cw"),
+        *[F.lag(c, j).over(ordered).alias(f"_{c}{j}") for j in (1, 2, 3) for c in ("mod_kind", "mod_weight", "_caps")])
 
+    zero, one = F.lit(0.0), F.lit(1.0)
     b = F.col("_b")
     sign_b = _sign(b)
-    v = b + F.when(F.col("_cd") & F.col("_caps"), sign_b * CAPS_INCREMENT).otherwise(zero)
-    negation = one
-    for j, decay in enumerate(DEGREE_DECAY, start=1):
-        kind, w, cj = F.col(f"_mod_kind{j}"), F.col(f"_mod_weight{j}"), F.coalesce(F.col(f"__caps{j}"), F.lit(False))
-        scalar = w * sign_b + F.when(F.col("_cd") & cj, _sign(w) * sign_b * CAPS_INCREMENT).otherwise(zero)
-        v = v + F.when(kind.isin("booster", "dampener"), scalar * decay).otherwise(zero)
-        negation = negation * F.when(kind == "negation", w).otherwise(one)
-    fc = F.col("_fc")
-    contrast = (F.when(fc.isNull(), one).when(F.col("_pos") < fc["p"], F.lit(BEFORE_CONTRAST))
-                 .when(F.col("_pos") > fc["p"], F.coalesce(fc["w"], one)).otherwise(one))
-    v = F.when(b == 0, zero).otherwise(v * negation * contrast)
-    per_word = words.select(id_col, v.alias("_v"))
-    vv = F.col("_v")
-    sums = per_word.groupBy(id_col).agg(
-        F.sum(vv).alias("_total"),
-        F.sum(F.when(vv > 0, vv + 1.0).otherwise(zero)).alias("_pos_sum"),
-        F.sum(F.when(vv < 0, vv - 1.0).otherwise(zero)).alias("_neg_sum"),
-        F.sum(F.when(vv == 0, one).otherwise(zero)).alias("_neu"))
-
-    out = df.join(sums, id_col, "left")
-    total = F.coalesce("_total", zero)
-    pos_sum, neg_sum, neu = F.coalesce("_pos_sum", zero), F.coalesce("_neg_sum", zero), F.coalesce("_neu", zero)
+
+    def word_value(mixed_caps: bool) -> F.Column:
+        v = b + (F.when(F.col("_caps"), sign_b * CAPS_INCREMENT).otherwise(zero) if mixed_caps else zero)
+        negation = one
+        for j, decay in enumerate(DEGREE_DECAY, start=1):
+            kind, wt = F.col(f"_mod_kind{j}"), F.col(f"_mod_weight{j}")
+            scalar = wt * sign_b
+            if mixed_caps:
+                scalar = scalar + F.when(F.coalesce(F.col(f"__caps{j}"), F.lit(False)),
+                                         _sign(wt) * sign_b * CAPS_INCREMENT).otherwise(zero)
+            v = v + F.when(kind.isin("booster", "dampener"), scalar * decay).otherwise(zero)
+            negation = negation * F.when(kind == "negation", wt).otherwise(one)
+        after = F.when(F.col("_after") == 1, F.coalesce(F.col("_cw"), one)).otherwise(one)
+        return F.when(b == 0, zero).otherwise(v * negation * after)
+
+    rows = rows.select(id_col, "_caps", "_is_c", "_after", word_value(False).alias("_v0"), word_value(True).alias("_v1"))
+    before = F.col("_after") == 0
+    aggs = [F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_caps")).alias("_nc"),
+            F.max(F.col("_is_c").cast("int")).alias("_hasc")]
+    for c in ("0", "1"):
+        v = F.col(f"_v{c}")
+        for side, cond in (("b", before), ("a", ~before)):
+            aggs += [F.sum(F.when(cond, v).otherwise(zero)).alias(f"_t{side}{c}"),
+                     F.sum(F.when(cond & (v > 0), v).otherwise(zero)).alias(f"_p{side}{c}"),
+                     F.count_if(cond & (v > 0)).alias(f"_np{side}{c}"),
+                     F.sum(F.when(cond & (v < 0), v).otherwise(zero)).alias(f"_g{side}{c}"),
+                     F.count_if(cond & (v < 0)).alias(f"_ng{side}{c}")]
+        aggs.append(F.count_if(v == 0).alias(f"_z{c}"))
+    sums = rows.groupBy(id_col).agg(*aggs)
+
+    # One row per text: never broadcast; co-partitioned with ``df`` on the id.
+    out = df.join(sums.hint("shuffle_merge"), id_col, "left")
+    mixed = (F.col("_nc") > 0) & (F.col("_nc") < F.col("_n"))
+    pick = lambda name: F.coalesce(F.when(mixed, F.col(f"{name}1")).otherwise(F.col(f"{name}0")), F.lit(0)).cast("double")
+    f_b = F.when(F.col("_hasc") == 1, F.lit(BEFORE_CONTRAST)).otherwise(one)
+    total = f_b * pick("_tb") + pick("_ta")
+    pos_sum = f_b * pick("_pb") + pick("_npb") + pick("_pa") + pick("_npa")
+    neg_sum = f_b * pick("_gb") - pick("_ngb") + pick("_ga") - pick("_nga")
+    neu = pick("_z")
     n_excl = F.least(F.size(F.split(text, "!")) - 1, F.lit(EXCLAMATION_MAX))
     n_q = F.size(F.split(text, r"\?")) - 1
     q_amp = F.when(n_q > 1, F.when(n_q <= QUESTION_MAX, n_q * QUESTION_INCREMENT).otherwise(QUESTION_CAP)).otherwise(0.0)
@@ -213,4 +240,4 @@ def sentiment_scores(df: DataFrame, id_col: str, text_col: str, lexicon: DataFra
                .withColumn(f"{prefix}negative_score", share(zero - neg_adj))
                .withColumn(f"{prefix}neutral_score", share(neu))
                .withColumn(f"{prefix}compound_score", compound)
-               .drop("_total", "_pos_sum", "_neg_sum", "_neu"))
+               .drop(*sums.columns[1:]))

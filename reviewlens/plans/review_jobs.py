@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from reviewlens.operators import text as X
 from reviewlens.plans import review_reports as R
-from reviewlens.plans.reviews import JOINED_COLUMNS, ReviewStudy, add_bigrams
+from reviewlens.plans.reviews import JOINED_COLUMNS, ReviewStudy
 from reviewlens.sources import results
 from reviewlens.sources.stages import StageStore
 from reviewlens.sources.tables import SCHEMAS
@@ -53,9 +53,7 @@ def filter_priced_categorized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    study = ReviewStudy(spark, data_dir)
-    df = add_bigrams(study.filtered, study.table("stop_words"), study.table("word_forms"))
-    out = df.select("review_id", "lemmas", "bigrams")
+    out = ReviewStudy(spark, data_dir).tagged_filtered.select("review_id", "lemmas", "bigrams")
     return StageStore.new_run(spark, "review_bigrams").parquet("bigrams", out)
 
 
@@ -70,8 +68,7 @@ def flag_incentivized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_word_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    study = ReviewStudy(spark, data_dir)
-    df = add_bigrams(study.filtered, study.table("stop_words"), study.table("word_forms"))
+    df = ReviewStudy(spark, data_dir).tagged_filtered
     return (df.select("review_id", F.posexplode("tagged").alias("position", "t"))
               .select("review_id", (F.col("position") + 1).cast("int").alias("position"),
                       "t.token", "t.tag", "t.word_class", "t.lemma"))

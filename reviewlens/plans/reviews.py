@@ -56,8 +56,17 @@ def add_review_features(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     return df
 
 
-def enrich_review_rows(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
-    return add_review_features(clean_reviews(raw), lexicon).select(*ENRICHED_REVIEW_COLUMNS)
+def enrich_review_rows(raw: DataFrame, lexicon: DataFrame, materialize: bool = False) -> DataFrame:
+    """Cleaned and enriched reviews.
+
+    With ``materialize`` the cleaned feed is checkpointed to the shared folder once: the
+    sentiment and token branches read it again, the checkpoint keeps its hash partitioning
+    by review_id (so those branches shuffle nothing), and it cuts the lineage.
+    """
+    clean = clean_reviews(raw)
+    if materialize:
+        clean = clean.checkpoint(eager=True)
+    return add_review_features(clean, lexicon).select(*ENRICHED_REVIEW_COLUMNS)
 
 
 # ---------------------------------------------------------------- products
@@ -89,8 +98,8 @@ def enrich_product_rows(lines: DataFrame, category_map: DataFrame) -> tuple[Data
 
 # ---------------------------------------------------------------- join, filter, flags
 
-def join_review_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    return reviews.join(products, "asin", "inner").select(*JOINED_COLUMNS)
+def join_review_products(reviews: DataFrame, products: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    return reviews.join(products, "asin", "inner").select(*JOINED_COLUMNS, *(extra or []))
 
 
 def keep_priced_categorized(joined: DataFrame) -> DataFrame:
@@ -101,10 +110,9 @@ def keep_priced_categorized(joined: DataFrame) -> DataFrame:
 
 def add_bigrams(df: DataFrame, stop_words: DataFrame, word_forms: DataFrame) -> DataFrame:
     """Adds ``tagged`` (token, tag, word_class, lemma), ``lemmas`` and ``bigrams``."""
-    df = X.content_tokens(df, "review_id", "tokens", stop_words, "content")
-    df = X.tag_and_lemmatize(df, "review_id", "content", word_forms, "tagged")
+    df = X.tag_tokens(df, "review_id", "tokens", stop_words, word_forms, "tagged")
     df = df.withColumn("lemmas", F.transform("tagged", lambda t: t["lemma"]))
-    return df.withColumn("bigrams", X.adjacent_pairs("lemmas")).drop("content")
+    return df.withColumn("bigrams", X.adjacent_pairs("lemmas"))
 
 
 def add_flags(df: DataFrame, rules: DataFrame) -> DataFrame:
@@ -166,11 +174,29 @@ class ReviewStudy:
         # Without stages, filter the products before the join so the predicate prunes early.
         return join_review_products(self.enriched_reviews, keep_priced_categorized(self.products))
 
+    def with_flags(self, df: DataFrame) -> DataFrame:
+        return add_flags(add_bigrams(df, self.table("stop_words"), self.table("word_forms")),
+                         self.table("disclosure_rules"))
+
+    @cached_property
+    def tagged_filtered(self) -> DataFrame:
+        """Filtered reviews with tagged tokens, lemmas and bigrams (no flags)."""
+        if self.store:
+            return add_bigrams(self.filtered, self.table("stop_words"), self.table("word_forms"))
+        # Token work runs before the product join, while the cleaned feed is still
+        # hash-partitioned by review_id: the per-token lookups then shuffle nothing.
+        tagged = add_bigrams(self.enriched_reviews, self.table("stop_words"), self.table("word_forms"))
+        return join_review_products(tagged, keep_priced_categorized(self.products), ["tagged", "lemmas", "bigrams"])
+
     @cached_property
     def scored(self) -> DataFrame:
         """Filtered reviews with tagged tokens, lemmas, bigrams and the incentive flag."""
-        df = add_flags(add_bigrams(self.filtered, self.table("stop_words"), self.table("word_forms")),
-                       self.table("disclosure_rules"))
+        if self.store:
+            df = self.with_flags(self.filtered)
+        else:
+            flagged = self.with_flags(self.enriched_reviews)
+            df = join_review_products(flagged, keep_priced_categorized(self.products),
+                                      ["tagged", "lemmas", "bigrams", "matched", "incentivized"])
         if self.store:
             df = self.store.parquet("scored", df)
             self.store.parquet("bigrams", df.select("review_id", "lemmas", "bigrams"))

@@ -142,9 +142,9 @@ def incentivized_alerts(stream: DataFrame, products: DataFrame, stop_words: Data
 
     def transform(batch: DataFrame) -> DataFrame:
         rows = RV.clean_reviews(batch).withColumn("tokens", S.tokenize("reviewText"))
-        joined = rows.join(priced.select("asin", "main_category"), "asin")
-        flagged = RV.add_flags(RV.add_bigrams(joined, stop_words, word_forms), rules)
-        return flagged.filter("incentivized").select("review_id", "asin", "main_category", "matched")
+        flagged = RV.add_flags(RV.add_bigrams(rows, stop_words, word_forms), rules)
+        joined = flagged.filter("incentivized").join(priced.select("asin", "main_category"), "asin")
+        return joined.select("review_id", "asin", "main_category", "matched")
 
     writer = fresh.writeStream.foreachBatch(_batch_committer(spark, sink, transform))
     return _start(writer, checkpoint, once)
