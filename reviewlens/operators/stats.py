@@ -112,13 +112,16 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_n")]
     for x in cols:
         aggs.append(F.stddev_pop(x).alias(f"_sd_{x}"))
+        # A constant column is recognised exactly (its computed deviation may not be 0).
+        aggs.append((F.min(x) == F.max(x)).alias(f"_const_{x}"))
     for x, y in product(cols, cols):
         aggs.append(F.covar_pop(x, y).alias(f"_cov_{x}__{y}"))
     row = clean.agg(*aggs)
     entries = []
     for x, y in product(cols, cols):
         den = F.col(f"_sd_{x}") * F.col(f"_sd_{y}")
-        r = F.when((F.col("_n") >= 2) & (den > 0), F.col(f"_cov_{x}__{y}") / den)
+        usable = (F.col("_n") >= 2) & ~F.col(f"_const_{x}") & ~F.col(f"_const_{y}") & (den > 0)
+        r = F.when(usable, F.col(f"_cov_{x}__{y}") / den)
         r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
         entries.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), r.alias("coefficient")))
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
