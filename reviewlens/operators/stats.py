@@ -122,6 +122,7 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
         den = F.col(f"_sd_{x}") * F.col(f"_sd_{y}")
         usable = (F.col("_n") >= 2) & ~F.col(f"_const_{x}") & ~F.col(f"_const_{y}") & (den > 0)
         r = F.when(usable, F.col(f"_cov_{x}__{y}") / den)
-        r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+        # Clamp rounding overshoot; least/greatest skip nulls, so keep a null coefficient null.
+        r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
         entries.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), r.alias("coefficient")))
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
