@@ -164,8 +164,9 @@ def fetch_reviewed_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     reviewed = study.raw_reviews.select("asin").distinct()
     kept = keyed.join(reviewed, "asin", "left_semi").select("file_name", "line")
     store = StageStore.new_run(spark, "fetch_reviewed_metadata")
-    path = store.text("reviewed_metadata", kept.select(F.col("line").alias("value"), "file_name")
-                      .repartition("file_name"), compression="gzip", partition_by=["file_name"])
+    # Partitioned by dump file; every task writes its own part of each file's folder.
+    path = store.text("reviewed_metadata", kept.select(F.col("line").alias("value"), "file_name"),
+                      compression="gzip", partition_by=["file_name"])
     back = spark.read.option("basePath", path).text(path)
     return back.select(F.col("file_name").cast("string"), F.col("value").alias("line"))
 

@@ -101,7 +101,12 @@ def compound_histogram(cohort_rows: DataFrame, by: list[str], weight: Column | N
 
 
 def replicate_rows(scored: DataFrame, replicates: int = 10, seed: int = 1) -> DataFrame:
-    """Cohort rows with Poisson bootstrap weights, one row per (review, cohort, replicate)."""
+    """Cohort rows with Poisson bootstrap weights, one row per (review, cohort, replicate).
+
+    Rows are copied per replicate (only the narrow measure columns) rather than carrying
+    one weight column per replicate: the aggregate then keeps a handful of buffers and
+    stays within whole-stage code generation, and rows drawn zero times are dropped early.
+    """
     narrow = scored.select("review_id", "incentivized", "main_category", "overall", "price_tier",
                            "compound_score", "word_count")
     return B.poisson_replicates(explode_cohorts(narrow), "review_id", replicates, seed, salt=["cohort"])
@@ -194,9 +199,13 @@ def salesrank_sentiment_grid(scored: DataFrame, bins: int = 20) -> DataFrame:
 
 def tier_rating_intervals(scored: DataFrame, replicates: int = 10, seed: int = 1) -> DataFrame:
     narrow = scored.select("review_id", "incentivized", "price_tier", "overall")
-    reps = B.poisson_replicates(narrow, "review_id", replicates, seed, salt=["incentivized"])
-    per = reps.groupBy("incentivized", "price_tier", "replicate").agg(B.weighted_mean("overall").alias("value"))
-    return B.replicate_interval(per, ["incentivized", "price_tier"], "value")
+    # One measure: the replicates are weight columns of the same rows (no row copies).
+    reps = B.poisson_weight_columns(narrow, "review_id", replicates, seed, salt=["incentivized"])
+    per = reps.groupBy("incentivized", "price_tier").agg(*[
+        B.weighted_mean("overall", f"w{r}").alias(f"v{r}") for r in range(1, replicates + 1)])
+    long = per.select("incentivized", "price_tier", F.explode(F.array(*[
+        F.struct(F.lit(r).alias("replicate"), F.col(f"v{r}").alias("value")) for r in range(1, replicates + 1)])).alias("e"))
+    return B.replicate_interval(long.select("incentivized", "price_tier", "e.*"), ["incentivized", "price_tier"], "value")
 
 
 def sentiment_histogram_band(scored: DataFrame, replicates: int = 10, seed: int = 1) -> DataFrame:
