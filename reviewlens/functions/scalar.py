@@ -86,11 +86,6 @@ def parse_percent(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), r"[%\s]", "").try_cast("double") / F.lit(100.0)
 
 
-def nan_to_null(c: str | Column) -> Column:
-    x = col_of(c)
-    return F.when(~F.isnan(x), x)
-
-
 # ---------------------------------------------------------------- strings
 
 def tokenize(text: str | Column) -> Column:
@@ -142,16 +137,6 @@ def normalize_name(c: str | Column) -> Column:
 
 # ---------------------------------------------------------------- repeatable randomness
 
-def keyed_uniform(*parts: str | Column) -> Column:
-    """A repeatable uniform number in [0, 1) from a key: first 8 hex digits of md5 / 2**32.
-
-    Unlike ``rand()``, it does not depend on partitioning, so reruns and restarted tasks
-    draw the same value for the same key.
-    """
-    key = F.concat_ws(":", *[col_of(p).cast("string") for p in parts])
-    return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
-
-
 def poisson1_weight(u: Column, max_k: int = 12) -> Column:
     """Turn a uniform u into a Poisson(1) count by comparing with cumulative probabilities."""
     import math

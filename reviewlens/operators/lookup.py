@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LITERAL_KEYS = 50_000
 MAX_BROADCAST_KEYS = 2_000_000
 # Map lookups scan their keys, so only very small tables are inlined as map literals.
 MAX_INLINE_KEYS = 1_024
@@ -23,18 +22,14 @@ def bounded_rows(df: DataFrame, max_rows: int):
     return None if len(rows) > max_rows else rows
 
 
-def _literal(value):
-    return F.lit(value)
-
-
 def literal_map(rows, key: str, values: list[str]) -> Column:
     """Map literal key -> struct(values) from collected rows (null keys skipped)."""
     rows = [r for r in rows if r[key] is not None]
     if not rows:
         return F.create_map().cast(
             "map<string,struct<" + ",".join(f"{v}:string" for v in values) + ">>")
-    keys = F.array(*[_literal(r[key]) for r in rows])
-    vals = F.array(*[F.struct(*[_literal(r[v]).alias(v) for v in values]) for r in rows])
+    keys = F.array(*[F.lit(r[key]) for r in rows])
+    vals = F.array(*[F.struct(*[F.lit(r[v]).alias(v) for v in values]) for r in rows])
     return F.map_from_arrays(keys, vals)
 
 

@@ -177,3 +177,97 @@ SELECT row_number() OVER (ORDER BY page, i) AS position, data[i].name AS name, d
        TRY_CAST(regexp_replace(data[i].stats_pc_intl_students, '[%\\s]', '', 'g') AS DOUBLE) / 100.0 AS intl_share
 FROM entries
 """
+
+# Ranking A's entries with the four detail-page numbers: the first 'number' element after
+# each block's class marker and before the next block marker.
+RANKING_ENTRIES_A_SQL = r"""
+WITH pages AS (
+  SELECT page, from_json(body, '{"data": [{"title": "VARCHAR", "rank_display": "VARCHAR", "country": "VARCHAR",
+      "region": "VARCHAR", "url": "VARCHAR"}]}').data AS data
+  FROM ranking_docs WHERE source = 'A'),
+entries AS (
+  SELECT row_number() OVER (ORDER BY page, i) AS position, data[i] AS e
+  FROM (SELECT page, data, unnest(generate_series(1, len(data))) AS i FROM pages)),
+blocks AS (
+  SELECT url, name, CASE WHEN instr(html, 'class="' || name || '"') = 0 THEN NULL
+                         ELSE substr(html, instr(html, 'class="' || name || '"') + length(name) + 8) END AS rest
+  FROM ranking_pages, (SELECT unnest(['inter faculty', 'total faculty', 'total inter', 'total student']) AS name)),
+bounded AS (
+  SELECT url, name,
+         CASE WHEN rest IS NULL THEN NULL ELSE left(rest, coalesce(nullif(least(
+           coalesce(nullif(instr(rest, 'class="inter faculty"'), 0), 1000000000),
+           coalesce(nullif(instr(rest, 'class="total faculty"'), 0), 1000000000),
+           coalesce(nullif(instr(rest, 'class="total inter"'), 0), 1000000000),
+           coalesce(nullif(instr(rest, 'class="total student"'), 0), 1000000000)), 1000000000), length(rest) + 1) - 1) END AS part
+  FROM blocks),
+numbers AS (
+  SELECT url, name,
+         TRY_CAST(nullif(regexp_replace(regexp_extract(part, 'class\s*=\s*"number"[^>]*>([^<]*)', 1), '[,\s]', '', 'g'), '')
+                  AS DOUBLE) AS v
+  FROM bounded),
+detail AS (
+  SELECT url, max(v) FILTER (WHERE name = 'inter faculty') AS inter_faculty,
+         max(v) FILTER (WHERE name = 'total faculty') AS total_faculty,
+         max(v) FILTER (WHERE name = 'total inter') AS total_inter,
+         max(v) FILTER (WHERE name = 'total student') AS total_student
+  FROM numbers GROUP BY url)
+SELECT position, e.title AS name, TRY_CAST(replace(e.rank_display, '=', '') AS INTEGER) AS rank, e.country AS country,
+       e.region AS region, e.url AS url, inter_faculty, total_faculty, total_inter, total_student,
+       CASE WHEN total_student <> 0 THEN total_faculty / total_student END AS faculty_per_student,
+       CASE WHEN total_student <> 0 THEN total_inter / total_student END AS intl_share
+FROM entries LEFT JOIN detail ON detail.url = e.url
+"""
+
+# Schools of both rankings paired by normalised name (cut at '(', no 'The ', no accents, ASCII letters).
+RANKING_NAME_MATCH_SQL = r"""
+WITH a AS (
+  SELECT row_number() OVER (ORDER BY page, i) AS position, data[i].title AS name,
+         TRY_CAST(replace(data[i].rank_display, '=', '') AS INTEGER) AS rank
+  FROM (SELECT page, data, unnest(generate_series(1, len(data))) AS i FROM (
+        SELECT page, from_json(body, '{"data": [{"title": "VARCHAR", "rank_display": "VARCHAR"}]}').data AS data
+        FROM ranking_docs WHERE source = 'A'))),
+b AS (
+  SELECT row_number() OVER (ORDER BY page, i) AS position, data[i].name AS name,
+         TRY_CAST(replace(data[i].rank, '=', '') AS INTEGER) AS rank
+  FROM (SELECT page, data, unnest(generate_series(1, len(data))) AS i FROM (
+        SELECT page, from_json(body, '{"data": [{"name": "VARCHAR", "rank": "VARCHAR"}]}').data AS data
+        FROM ranking_docs WHERE source = 'B'))),
+na AS (SELECT *, regexp_replace(strip_accents(replace(split_part(name, '(', 1), 'The ', '')), '[^A-Za-z]', '', 'g') AS norm_name FROM a),
+nb AS (SELECT *, regexp_replace(strip_accents(replace(split_part(name, '(', 1), 'The ', '')), '[^A-Za-z]', '', 'g') AS norm_name FROM b)
+SELECT na.norm_name, na.position AS position_a, nb.position AS position_b, na.name AS name_a, nb.name AS name_b,
+       na.rank AS rank_a, nb.rank AS rank_b
+FROM na JOIN nb USING (norm_name)
+"""
+
+# Fused rank of matched schools from the sums of their two sorted positions.
+FUSED_RANKING_SQL = f"""
+WITH m AS ({RANKING_NAME_MATCH_SQL}),
+p AS (SELECT *, row_number() OVER (ORDER BY rank_a NULLS LAST, position_a, position_b) AS pa,
+             row_number() OVER (ORDER BY rank_b NULLS LAST, position_b, position_a) AS pb,
+             count(*) OVER () AS n FROM m)
+SELECT position_a, position_b, norm_name,
+       CASE WHEN n > 1 THEN ((pa - 1) / (n - 1) + (pb - 1) / (n - 1)) / 2 ELSE 0.0 END AS score,
+       CAST(rank() OVER (ORDER BY pa + pb) AS INTEGER) AS fused_rank
+FROM p
+"""
+
+# Mean and sample deviation of the two ratios per region and per country.
+RATIO_STATS_BY_REGION_SQL = f"""
+WITH ea AS ({RANKING_ENTRIES_A_SQL})
+SELECT 'region' AS level, region AS "group", count(*) AS schools, avg(faculty_per_student) AS faculty_ratio_mean,
+       stddev_samp(faculty_per_student) AS faculty_ratio_std, avg(intl_share) AS intl_share_mean,
+       stddev_samp(intl_share) AS intl_share_std
+FROM ea GROUP BY region
+UNION ALL
+SELECT 'country', country, count(*), avg(faculty_per_student), stddev_samp(faculty_per_student), avg(intl_share),
+       stddev_samp(intl_share)
+FROM ea GROUP BY country
+"""
+
+# The ten schools with the most faculty per student.
+BEST_SCHOOLS_BY_RATIO_SQL = f"""
+WITH ea AS ({RANKING_ENTRIES_A_SQL})
+SELECT CAST(row_number() OVER (ORDER BY faculty_per_student DESC NULLS LAST, position) AS INTEGER) AS rank,
+       position, name, faculty_per_student
+FROM ea ORDER BY faculty_per_student DESC NULLS LAST, position LIMIT 10
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.functions.scalar import first_char, last_word
 from reviewlens.operators import stats as ST
 from reviewlens.sources import landing as L
 from reviewlens.sources.stages import StageStore
@@ -107,8 +108,7 @@ def passenger_age_split_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deck_survival_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     p = L.passengers(_landing(spark, data_dir)).select(
-        "survived", F.substring("cabin", 1, 1).alias("deck"),
-        F.substring_index(F.trim("boat"), " ", -1).alias("boat_last"))
+        "survived", first_char("cabin").alias("deck"), last_word("boat").alias("boat_last"))
     g = p.groupingSets([["deck"], ["boat_last"]], "deck", "boat_last").agg(
         *_rates(p, []), F.grouping("deck").alias("_gd"))
     return _with_rate(g.select(

@@ -18,7 +18,12 @@ CASES = [
     ("sample_counts_table", wrangling.sample_counts_table, wrangling.SAMPLE_COUNTS_TABLE_SQL),
     ("unemployment_long", wrangling.unemployment_long, wrangling.UNEMPLOYMENT_LONG_SQL),
     ("unemployment_breakdown", wrangling.unemployment_breakdown, wrangling.UNEMPLOYMENT_BREAKDOWN_SQL),
+    ("ranking_entries_a", rankings.ranking_entries_a, rankings.RANKING_ENTRIES_A_SQL),
     ("ranking_entries_b", rankings.ranking_entries_b, rankings.RANKING_ENTRIES_B_SQL),
+    ("ranking_name_match", rankings.ranking_name_match, rankings.RANKING_NAME_MATCH_SQL),
+    ("fused_ranking", rankings.fused_ranking, rankings.FUSED_RANKING_SQL),
+    ("ratio_stats_by_region", rankings.ratio_stats_by_region, rankings.RATIO_STATS_BY_REGION_SQL),
+    ("best_schools_by_ratio", rankings.best_schools_by_ratio, rankings.BEST_SCHOOLS_BY_RATIO_SQL),
     ("earnings_box_stats", study.earnings_box_stats, study.EARNINGS_BOX_STATS_SQL),
     ("zero_earnings_rate", study.zero_earnings_rate, study.ZERO_EARNINGS_RATE_SQL),
     ("subject_group_labels", study.subject_group_labels, study.SUBJECT_GROUP_LABELS_SQL),
