@@ -71,25 +71,55 @@ def histogram(df: DataFrame, col: str, edges: list[float], by: list[str] | None
                 .withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint")))
 
 
-def interpolated_quantiles(values: str, probs: list[float]) -> list[Column]:
-    """Exact quantiles with linear interpolation between order statistics."""
-    return [F.percentile(F.col(values), F.lit(p)) for p in probs]
+def exact_quantiles(df: DataFrame, by: list[str], col: str, probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles per group, linearly interpolated between order statistics.
+
+    No group's values are gathered in one place: non-null values get their 1-based
+    position within the group from a distributed running count (range partitioning plus
+    per-partition offsets), a small table names the two positions each quantile needs
+    (``h = (n - 1) p + 1``, its floor and ceiling), and only those rows are joined and
+    combined.  Returns one row per group with a column per entry of ``probs``.
+    """
+    from reviewlens.operators.ranking import running_sum
+    key = list(by) if by else ["_all"]
+    vals = df.select(*by, F.col(col).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
+    if not by:
+        vals = vals.withColumn("_all", F.lit(0))
+    vals = vals.withColumn("_one", F.lit(1)).withColumn("_tie", F.monotonically_increasing_id())
+    ranked = running_sum(vals, key, [F.asc("_x"), F.asc("_tie")], "_one", "_pos")
+    sizes = vals.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    targets = sizes.select(*key, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("_q"), (F.lit(p) * (F.col("_n") - 1) + 1).alias("_h"))
+        for name, p in probs.items()])).alias("t")).select(*key, "t._q", "t._h")
+    targets = targets.select(*key, "_q", "_h", F.explode(F.array_distinct(F.array(
+        F.floor("_h").cast("bigint"), F.ceil("_h").cast("bigint")))).alias("_pos"))
+    # The target table has two rows per group and quantile: small, broadcast.
+    picked = ranked.join(F.broadcast(targets), [*key, "_pos"])
+    lo = F.min(F.struct(F.col("_pos"), F.col("_x")))["_x"]
+    hi = F.max(F.struct(F.col("_pos"), F.col("_x")))["_x"]
+    frac = F.first("_h") - F.floor(F.first("_h"))
+    q = picked.groupBy(*key, "_q").agg((lo + (hi - lo) * frac).alias("_v"))
+    wide = q.groupBy(*key).pivot("_q", list(probs)).agg(F.first("_v"))
+    return wide.drop("_all") if not by else wide
 
 
 def describe(df: DataFrame, by: list[str], col: str) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles, max and share of zeros per group."""
     c = F.col(col)
-    q25, q50, q75 = interpolated_quantiles(col, [0.25, 0.5, 0.75])
-    return df.groupBy(*by).agg(
+    basic = df.groupBy(*by).agg(
         F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
-        F.min(c).alias("min"), q25.alias("q25"), q50.alias("q50"), q75.alias("q75"),
-        F.max(c).alias("max"), F.avg((c == 0).cast("double")).alias("zero_share"))
+        F.min(c).alias("min"), F.max(c).alias("max"), F.avg((c == 0).cast("double")).alias("zero_share"))
+    quart = exact_quantiles(df, by, col, {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+    # One row per group on both sides.
+    return basic.join(quart, by, "left").select(
+        *by, "count", "mean", "std", "min", "q25", "q50", "q75", "max", "zero_share")
 
 
 def box_stats(df: DataFrame, by: list[str], col: str, whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers at the furthest values within ``whisker`` IQRs, outlier count."""
-    q1, q2, q3 = interpolated_quantiles(col, [0.25, 0.5, 0.75])
-    quart = df.groupBy(*by).agg(q1.alias("q1"), q2.alias("q2"), q3.alias("q3"))
+    if not by:
+        df, by = df.withColumn("_all", F.lit(0)), ["_all"]
+    quart = exact_quantiles(df, by, col, {"q1": 0.25, "q2": 0.5, "q3": 0.75})
     quart = (quart.withColumn("_lo", F.col("q1") - whisker * (F.col("q3") - F.col("q1")))
                   .withColumn("_hi", F.col("q3") + whisker * (F.col("q3") - F.col("q1"))))
     # One row per group: the quartile table is as small as the number of groups.

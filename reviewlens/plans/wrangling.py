@@ -101,7 +101,7 @@ def passenger_survival_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_age_split_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     p = L.passengers(_landing(spark, data_dir)).filter(F.col("age").isNotNull())
-    median = ST.scalar_aggregates(p, m=F.median("age"))["m"]
+    median = ST.exact_quantiles(p, [], "age", {"m": 0.5}).first()["m"]
     grouped = p.withColumn("age_group", F.when(F.col("age") <= F.lit(median), "younger").otherwise("older"))
     return _with_rate(grouped.groupBy("age_group", "pclass", "sex").agg(*_rates(grouped, [])))
 

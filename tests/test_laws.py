@@ -110,3 +110,18 @@ def test_reviews_without_metadata_law(spark, sf001):
     missing = review_jobs.reviews_without_metadata(spark, sf001).agg(F.sum("reviews")).first()[0] or 0
     joined = ReviewStudy(spark, sf001).joined.count()
     assert missing + joined == ReviewStudy(spark, sf001).enriched_reviews.count()
+
+
+def test_outcome_report_unmatched_stage_matches_pandas(spark, sf001):
+    from reviewlens.plans import study
+    from reviewlens.sources.tables import read_table
+    pdf = read_table(spark, sf001, "study_subjects").toPandas()
+    rows = {r.treat: r for r in study.matched_outcome_report(spark, sf001).filter("stage = 'unmatched'").collect()}
+    for treat, g in pdf.groupby("treat"):
+        r, x = rows[treat], g["re78"]
+        assert r["count"] == len(x) and abs(r.mean - x.mean()) < 1e-6 and abs(r.std - x.std(ddof=1)) < 1e-6
+        for col, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+            assert abs(r[col] - x.quantile(p)) < 1e-6
+        assert abs(r.zero_share - (x == 0).mean()) < 1e-12
+    counts = {(r.stage, r.treat): r["count"] for r in study.matched_outcome_report(spark, sf001).collect()}
+    assert counts[("matched", 0)] == counts[("matched", 1)]
