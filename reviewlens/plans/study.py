@@ -95,10 +95,16 @@ def covariate_balance(spark: SparkSession, data_dir: str, bins: int = 10) -> Dat
     sets = staged_sets(spark, data_dir).join(subj, "subject_id")
     arm = ["stage", "treat"]
     sizes = sets.groupBy(*arm).agg(F.count(F.lit(1)).alias("_n"))
-    binary = sets.select(*arm, F.explode(F.array(*[
+    binary_long = sets.select(*arm, F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("int").alias("bin")) for f in BINARY])).alias("e")) \
         .select(*arm, "e.feature", "e.bin")
-    parts = [binary.groupBy(*arm, "feature", "bin").agg(F.count(F.lit(1)).alias("_c"))]
+    binary_counts = binary_long.groupBy(*arm, "feature", "bin").agg(F.count(F.lit(1)).alias("_c"))
+    # Every (stage, arm, binary feature) gets both bins, an empty one with share 0.
+    grid = sizes.select(*arm, F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.lit(b).alias("bin")) for f in BINARY for b in (0, 1)])).alias("g")) \
+        .select(*arm, "g.feature", "g.bin")
+    parts = [grid.join(binary_counts, [*arm, "feature", "bin"], "left")
+                 .withColumn("_c", F.coalesce("_c", F.lit(0)).cast("bigint"))]
     for f in NUMERIC:
         edges = ST.equal_width_edges(subj, f, bins)
         h = ST.histogram(sets.withColumn("feature", F.lit(f)), f, edges, by=[*arm, "feature"])
