@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators.ranking import running_sum
+from reviewlens.sources.stages import ensure_checkpoint_dir
 
 PAIR_SCHEMA = "treated_id bigint, control_id bigint, gap double"
 
@@ -45,6 +46,7 @@ def propensity_scores(df: DataFrame, treat: str, features: list[str], id_col: st
     MLlib minimises the mean loss, so the penalty is divided by the row count; the intercept
     is not penalised and features are used as given.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     n = df.count()
     assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(
         df.select(id_col, treat, *[F.col(f).cast("double") for f in features])
@@ -90,6 +92,7 @@ def _dp_block(pdf: pd.DataFrame) -> pd.DataFrame:
 def match_on_score(df: DataFrame, id_col: str, treat: str, score: str,
                    strata: list[str] | None = None) -> DataFrame:
     """Optimal 1:1 pairs (treated_id, control_id, gap) within each stratum (and strata cols)."""
+    ensure_checkpoint_dir(df.sparkSession)
     strata = list(strata or [])
     key = strata if strata else ["_all"]
     rows = df.select(*strata, F.col(id_col).alias("id"), F.col(treat).cast("int").alias("treat"),

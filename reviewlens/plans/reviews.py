@@ -56,17 +56,10 @@ def add_review_features(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     return df
 
 
-def enrich_review_rows(raw: DataFrame, lexicon: DataFrame, materialize: bool = False) -> DataFrame:
-    """Cleaned and enriched reviews.
-
-    With ``materialize`` the cleaned feed is checkpointed to the shared folder once: the
-    sentiment and token branches read it again, the checkpoint keeps its hash partitioning
-    by review_id (so those branches shuffle nothing), and it cuts the lineage.
-    """
-    clean = clean_reviews(raw)
-    if materialize:
-        clean = clean.checkpoint(eager=True)
-    return add_review_features(clean, lexicon).select(*ENRICHED_REVIEW_COLUMNS)
+def enrich_review_rows(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Cleaned and enriched reviews (the de-duplication's partitioning by review_id serves
+    the per-review token work that follows)."""
+    return add_review_features(clean_reviews(raw), lexicon).select(*ENRICHED_REVIEW_COLUMNS)
 
 
 # ---------------------------------------------------------------- products

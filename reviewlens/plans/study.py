@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import matching as M
 from reviewlens.operators import stats as ST
-from reviewlens.sources.stages import StageStore
+from reviewlens.sources.stages import StageStore, ensure_checkpoint_dir
 from reviewlens.sources.tables import read_table
 
 FEATURES = ["age", "educ", "black", "hispan", "married", "nodegree", "re74", "re75"]
@@ -56,6 +56,7 @@ def check_pairs(pairs_df: DataFrame, scored: DataFrame, strata: list[str] | None
 
 def staged_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """(stage, subject_id) for all subjects and for the subjects of each matching."""
+    ensure_checkpoint_dir(spark)
     subj = subjects(spark, data_dir)
     scored = scores(spark, data_dir)
     matched = M.match_on_score(scored, "subject_id", "treat", "score")

@@ -20,7 +20,12 @@ ROOT_KEYS = ("spark.reviewlens.stageDir", "spark.checkpoint.dir")
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by the session for stage tables and checkpoints."""
+    """The shared folder named by the session for stage tables and checkpoints.
+
+    On a local master with nothing configured, a fresh folder is made and set as the
+    checkpoint folder (there is no other machine to share with); on a cluster the setting
+    is required.
+    """
     for key in ROOT_KEYS:
         value = spark.conf.get(key, None)
         if value:
@@ -28,11 +33,24 @@ def shared_root(spark: SparkSession) -> str:
     checkpoint_dir = spark.sparkContext.getCheckpointDir()
     if checkpoint_dir:
         return checkpoint_dir.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+        local = tempfile.mkdtemp(prefix="reviewlens-")
+        spark.sparkContext.setCheckpointDir(local)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared folder configured: set spark.checkpoint.dir (or spark.reviewlens.stageDir) "
         "to a location every executor can reach.")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure reliable ``checkpoint()`` has a folder (see ``shared_root``)."""
+    if not spark.sparkContext.getCheckpointDir():
+        root = shared_root(spark)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
