@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reviewlens.operators import text as X
+from reviewlens.operators import wrangle as W
 from reviewlens.plans import review_reports as R
 from reviewlens.plans.reviews import JOINED_COLUMNS, ReviewStudy
 from reviewlens.sources import results
@@ -151,7 +152,7 @@ def price_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviews_without_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     study = ReviewStudy(spark, data_dir)
     per_asin = study.enriched_reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("reviews"))
-    return per_asin.join(study.products.select("asin"), "asin", "left_anti")
+    return W.cohort_complement(per_asin, study.products, "asin")
 
 
 def fetch_reviewed_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +162,7 @@ def fetch_reviewed_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     asin = F.regexp_extract("line", r"""['"]asin['"]\s*:\s*[uU]?(['"])(.*?)\1""", 2)
     has_asin = F.col("line").rlike(r"""['"]asin['"]\s*:\s*[uU]?(['"])(.*?)\1""")
     keyed = lines.filter(has_asin).withColumn("asin", asin)
-    reviewed = study.raw_reviews.select("asin").distinct()
-    kept = keyed.join(reviewed, "asin", "left_semi").select("file_name", "line")
+    kept = W.semi_join_keys(keyed, study.raw_reviews, "asin").select("file_name", "line")
     store = StageStore.new_run(spark, "fetch_reviewed_metadata")
     # Partitioned by dump file; every task writes its own part of each file's folder.
     path = store.text("reviewed_metadata", kept.select(F.col("line").alias("value"), "file_name"),
@@ -258,6 +258,24 @@ def review_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.interval_report(results.read_replicate_results(spark, path))
 
 
+def compare_cohort_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incentivized and other intervals side by side per (scope, metric, key), with overlap.
+
+    scope 'all' pairs the incentivized and other cohorts, 'electronics' the two Electronics
+    cohorts; a side is null when its cohort has no row for that metric and key.
+    """
+    table = R.cohort_replicate_table(ReviewStudy(spark, data_dir).scored)
+    iv = R.interval_report(table).filter(F.col("cohort") != "whole")
+    scope = F.when(F.col("cohort").startswith("electronics_"), "electronics").otherwise("all")
+    side = F.when(F.col("cohort").endswith("incentivized"), "incent").otherwise("other")
+    wide = (iv.withColumn("scope", scope).withColumn("side", side)
+              .groupBy("scope", "metric", "key").pivot("side", ["incent", "other"])
+              .agg(F.first("estimate").alias("estimate"), F.first("lower").alias("lower"),
+                   F.first("upper").alias("upper")))
+    overlap = (F.col("incent_lower") <= F.col("other_upper")) & (F.col("other_lower") <= F.col("incent_upper"))
+    return wide.withColumn("overlap", overlap)
+
+
 # ---------------------------------------------------------------- approximate summaries
 
 def approx_word_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

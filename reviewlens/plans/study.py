@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import matching as M
 from reviewlens.operators import stats as ST
+from reviewlens.operators import wrangle as W
 from reviewlens.sources.stages import StageStore, ensure_checkpoint_dir
 from reviewlens.sources.tables import read_table
 
@@ -153,7 +154,7 @@ def zero_earnings_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subject_group_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     subj = subjects(spark, data_dir)
-    group = F.when(F.col("black") == 1, "black").when(F.col("hispan") == 1, "hispanic").otherwise("other")
+    group = W.indicator_label(["black", "hispan"], ["black", "hispanic"], "other")
     counts = subj.groupBy("treat", group.alias("group")).agg(F.count(F.lit(1)).alias("subjects"))
     return ST.shares_within(counts, "subjects", ["treat"])
 

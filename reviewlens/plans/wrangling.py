@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.scalar import first_char, last_word
 from reviewlens.operators import stats as ST
+from reviewlens.operators import wrangle as W
 from reviewlens.sources import landing as L
 from reviewlens.sources.stages import StageStore
 from reviewlens.sources.tables import read_table
@@ -77,7 +78,7 @@ def sample_counts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = _landing(spark, data_dir)
     table = L.sample_counts(landing).join(L.sample_metadata(landing), "barcode") \
         .select("barcode", "taxon", "count", "group", "sample")
-    repeats = ST.value_counts(table, ["barcode", "taxon"], "rows").filter(F.col("rows") > 1)
+    repeats = W.key_repeats(table, ["barcode", "taxon"])
     StageStore.new_run(spark, "sample_counts_table").parquet("key_repeats", repeats)
     return table
 
