@@ -22,15 +22,38 @@ def bounded_rows(df: DataFrame, max_rows: int):
     return None if len(rows) > max_rows else rows
 
 
+def _sql_value(v) -> str:
+    """A Spark SQL literal for a Python value; strings travel base64-encoded (no escaping)."""
+    import base64
+    import math
+    if v is None:
+        return "NULL"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return f"CAST({v} AS BIGINT)"
+    if isinstance(v, float):
+        if math.isnan(v) or math.isinf(v):
+            return f"CAST('{v}' AS DOUBLE)"
+        return f"CAST({v!r} AS DOUBLE)"
+    text = base64.b64encode(str(v).encode("utf-8")).decode("ascii")
+    return f"CAST(unbase64('{text}') AS STRING)"
+
+
 def literal_map(rows, key: str, values: list[str]) -> Column:
-    """Map literal key -> struct(values) from collected rows (null keys skipped)."""
+    """Map literal key -> struct(values) from collected rows (null keys skipped).
+
+    Built as one SQL expression so that a table of a thousand rows is one call, not
+    thousands; constant folding turns it into a literal.
+    """
     rows = [r for r in rows if r[key] is not None]
     if not rows:
         return F.create_map().cast(
             "map<string,struct<" + ",".join(f"{v}:string" for v in values) + ">>")
-    keys = F.array(*[F.lit(r[key]) for r in rows])
-    vals = F.array(*[F.struct(*[F.lit(r[v]).alias(v) for v in values]) for r in rows])
-    return F.map_from_arrays(keys, vals)
+    keys = ", ".join(_sql_value(r[key]) for r in rows)
+    structs = ", ".join(
+        "named_struct(" + ", ".join(f"'{v}', {_sql_value(r[v])}" for v in values) + ")" for r in rows)
+    return F.expr(f"map_from_arrays(array({keys}), array({structs}))")
 
 
 class ArrayLookup:
