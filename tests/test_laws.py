@@ -125,3 +125,12 @@ def test_outcome_report_unmatched_stage_matches_pandas(spark, sf001):
         assert abs(r.zero_share - (x == 0).mean()) < 1e-12
     counts = {(r.stage, r.treat): r["count"] for r in study.matched_outcome_report(spark, sf001).collect()}
     assert counts[("matched", 0)] == counts[("matched", 1)]
+
+
+def test_cohort_comparison_overlap_is_consistent(spark, sf001):
+    rows = review_jobs.compare_cohort_intervals(spark, sf001).collect()
+    assert rows and {r.scope for r in rows} <= {"all", "electronics"}
+    for r in rows:
+        if r.incent_lower is not None and r.other_lower is not None:
+            separate = r.incent_lower > r.other_upper or r.other_lower > r.incent_upper
+            assert r.overlap == (not separate)
