@@ -122,9 +122,28 @@ def cohort_replicate_table(scored: DataFrame, replicates: int = 10, seed: int =
                    .select("cohort", F.col("replicate").cast("int"), "metric", "key", "value"))
 
 
-def interval_report(replicate_table: DataFrame, confidence: float = 0.95) -> DataFrame:
+def complete_counts(replicate_table: DataFrame, replicates: int = 10) -> DataFrame:
+    """Give count metrics a value in every replicate: a key no drawn row carries counts 0.
+
+    Means stay defined only in the replicates that drew the key.  The grid is
+    (cohort, metric, key) x replicates of the count metrics: small.
+    """
+    counts = replicate_table.filter(F.col("metric").startswith("num_reviews_by_"))
+    keys = counts.select("cohort", "metric", "key").distinct()
+    grid = keys.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+    filled = (grid.alias("g").join(counts.alias("c"),
+                                   (F.col("g.cohort") == F.col("c.cohort")) & (F.col("g.metric") == F.col("c.metric"))
+                                   & F.col("g.key").eqNullSafe(F.col("c.key"))
+                                   & (F.col("g.replicate") == F.col("c.replicate")), "left")
+                  .select("g.cohort", F.col("g.replicate").cast("int").alias("replicate"), "g.metric", "g.key",
+                          F.coalesce(F.col("c.value"), F.lit(0.0)).alias("value")))
+    return replicate_table.filter(~F.col("metric").startswith("num_reviews_by_")).unionByName(filled)
+
+
+def interval_report(replicate_table: DataFrame, confidence: float = 0.95, replicates: int = 10) -> DataFrame:
     """Bootstrap interval per (cohort, metric, key) and whether it separates from the paired cohort."""
-    iv = B.replicate_interval(replicate_table, ["cohort", "metric", "key"], "value", confidence)
+    iv = B.replicate_interval(complete_counts(replicate_table, replicates), ["cohort", "metric", "key"], "value",
+                              confidence)
     pair = F.create_map(*[x for k, v in PAIRED_COHORT.items() for x in (F.lit(k), F.lit(v))])
     other = iv.select(F.col("cohort").alias("_pc"), F.col("metric").alias("_pm"), F.col("key").alias("_pk"),
                       F.col("lower").alias("_pl"), F.col("upper").alias("_pu"))

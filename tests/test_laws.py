@@ -134,3 +134,18 @@ def test_cohort_comparison_overlap_is_consistent(spark, sf001):
         if r.incent_lower is not None and r.other_lower is not None:
             separate = r.incent_lower > r.other_upper or r.other_lower > r.incent_upper
             assert r.overlap == (not separate)
+
+
+def test_bias_report_estimates_near_full_cohort_metrics(spark, sf001):
+    full = {(r.cohort, r.metric, r.key): r.value for r in review_jobs.metric_report(spark, sf001).collect()}
+    report = review_jobs.review_bias_report(spark, sf001).collect()
+    checked = 0
+    for r in report:
+        if r.metric == "compound_histogram":
+            continue
+        want = full[(r.cohort, r.metric, r.key)]
+        if want is None:
+            continue
+        assert abs(r.estimate - want) <= 5 * (r.upper - r.lower) / 3.92 + 1e-9, (r, want)
+        checked += 1
+    assert checked > 100
