@@ -3,8 +3,10 @@
 ``ordinal`` gives every row its 1-based position in a total order.  It sorts with a range
 partitioning (many tasks), tags rows with ``monotonically_increasing_id`` (partition id in
 the high bits, row in the low bits), counts rows per partition (a table as small as the
-number of partitions) and adds each partition's offset.  The order must be total (add a
-unique tiebreak) so that a recomputed partition yields the same positions.
+number of partitions) and adds each partition's offset.
+
+The tagged rows are checkpointed before they are counted: the count and the rows then come
+from one and the same partitioning, whatever columns either of them needs.
 """
 
 from __future__ import annotations
@@ -13,12 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from reviewlens.sources.stages import ensure_checkpoint_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
+def _fixed(tagged: DataFrame) -> DataFrame:
+    """The rows with their partition tags written down, so that every reader sees the same tags."""
+    ensure_checkpoint_dir(tagged.sparkSession)
+    return tagged.checkpoint()
+
+
 def ordinal(df: DataFrame, order: list[Column], out: str = "ordinal") -> DataFrame:
     tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn("_row", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
+    tagged = _fixed(tagged)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn("_off", F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
     return (tagged.join(F.broadcast(offsets.select("_part", "_off")), "_part")
@@ -58,7 +69,7 @@ def running_sum(df: DataFrame, partition: list[str], order: list[Column], value:
     tagged = (df.repartitionByRange(*[F.col(p) for p in partition], *order)
                 .sortWithinPartitions(*[F.col(p) for p in partition], *order)
                 .withColumn("_mid", F.monotonically_increasing_id()))
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", 33))
+    tagged = _fixed(tagged.withColumn("_part", F.shiftright("_mid", 33)))
     local_w = Window.partitionBy("_part", *partition).orderBy("_mid")
     tagged = tagged.withColumn("_local", F.sum(value).over(local_w))
     if min_out:

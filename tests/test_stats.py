@@ -142,3 +142,16 @@ def test_flagged_tsv_cells(spark):
     landing = spark.createDataFrame(lines, "path string, line_no bigint, line string")
     got = sorted((r.year, r.value, r.flag) for r in L.flagged_tsv(landing, "tables/t.tsv").collect())
     assert got == [(1990, 4.8, "i"), (1991, None, None)]
+
+
+def test_positions_and_running_sums_hold_over_many_partitions(spark):
+    """A million rows in several range partitions, with a column that neither reading needs."""
+    n = 1_000_000
+    df = spark.range(n, numPartitions=8).select(
+        "id", F.xxhash64("id").alias("s"), F.lit(1).alias("one"), F.repeat(F.col("id").cast("string"), 4).alias("extra"))
+    summed = RK.running_sum(df, [], [F.asc("s"), F.asc("id")], "one", "pos")
+    exact = summed.agg(F.count("*"), F.countDistinct("pos"), F.min("pos"), F.max("pos")).first()
+    assert tuple(exact) == (n, n, 1, n)
+    placed = RK.ordinal(df, [F.asc("s"), F.asc("id")], "pos").select("s", "pos", "extra")
+    exact = placed.agg(F.count("*"), F.countDistinct("pos"), F.min("pos"), F.max("pos"), F.corr(F.col("s").cast("double"), "pos")).first()
+    assert tuple(exact)[:4] == (n, n, 1, n) and exact[4] > 0.9999
