@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import contamination, mixing, secrets, simhash
+from reviewlens.llm import contamination, language, mixing, quality, secrets, simhash, tokens
 from reviewlens.llm.text import whole
 from reviewlens.sources.stages import ensure_checkpoint_dir
 from reviewlens.sources.tables import read_table
@@ -62,3 +64,32 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         simhash.as_text("edited_bits").alias("edited_fingerprint"),
         simhash.likeness("bits", "edited_bits").alias("near_edited"),
         simhash.likeness("bits", "next_bits").alias("near_next"))
+
+
+def _remainder(n: int):
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    model = quality.train(docs.filter(_remainder(5) != 0).join(labels, "doc_id"), cut_probability=0.3)
+    scored = docs.select("doc_id", (_remainder(5) == 0).alias("held_out"), quality.quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language.train(docs.filter(_remainder(4) != 2))
+    found = language.identify(docs.select("doc_id", (_remainder(4) == 2).alias("held_out"), "text"), model)
+    return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score", "language.ambiguous")
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Places, sizes and checksums of every document's token ids, read back from coded files."""
+    folder = tokens.new_folder(spark)
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokens.write(read_table(spark, data_dir, "documents"), folder, path, end_id=2)
+    return tokens.checksums(tokens.read(spark, folder))
