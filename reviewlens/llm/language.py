@@ -45,7 +45,7 @@ def ngram_counts(text: str) -> np.ndarray:
 def codewords(n: int, seed: int = 11) -> np.ndarray:
     """n x bits matrix of -1 and 1: every split of up to 7 languages, else seeded random splits."""
     if n <= 7:
-        splits = [[1 if (k >> i) & 1 else -1 for i in range(n)] for k in range(1, 2 ** n // 2)]
+        splits = [[1 if (k >> i) & 1 else -1 for i in range(n)] for k in range(1, 2 ** (n - 1))]
         return np.array(splits, dtype=float).reshape(-1, n).T
     rng = np.random.default_rng(seed)
     bits = 15 * int(np.ceil(np.log2(n)))
@@ -92,9 +92,9 @@ def train(labelled: DataFrame) -> LanguageModel:
     languages = sorted(table["lang"].unique())
     counts = np.zeros((len(languages), BUCKETS))
     counts[table["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(int), table["bucket"].to_numpy(int)] = table["n"]
-    codes = codewords(len(languages))
     if len(languages) < 2:
-        return LanguageModel(languages, codes, np.zeros((BUCKETS, 0)), np.zeros(0))
+        return LanguageModel(languages, np.zeros((1, 0)), np.zeros((BUCKETS, 0)), np.zeros(0))
+    codes = codewords(len(languages))
     shares = (counts + 0.5) / (counts.sum(axis=1, keepdims=True) + 0.5 * BUCKETS)
     ones = codes > 0
     odds = np.stack([np.log(shares[bit].mean(axis=0) / shares[~bit].mean(axis=0)) for bit in ones.T], axis=1)

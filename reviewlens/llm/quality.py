@@ -58,7 +58,7 @@ class QualityModel:
         """Probability-like score; the cut has ``cut_probability``."""
         z = ((described - self.centre) / self.scale) @ self.weights - self.cut
         z += np.log(self.cut_probability / (1 - self.cut_probability))
-        return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
+        return 1 / (1 + np.exp(-np.clip(z, -700, 700)))
 
 
 def fit(described: np.ndarray, good: np.ndarray, cut_probability: float = 0.5, penalty: float = 1e-3,
@@ -66,8 +66,8 @@ def fit(described: np.ndarray, good: np.ndarray, cut_probability: float = 0.5, p
     """Fit by Newton steps on the pairs' logistic loss."""
     width = described.shape[1]
     if good.all() or not good.any():
-        always = np.inf if good.all() and len(good) else -np.inf
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -always, cut_probability)
+        cut = -np.inf if good.any() else np.inf
+        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), cut, cut_probability)
     centre, scale = described.mean(axis=0), described.std(axis=0) + 1e-6
     x = (described - centre) / scale
     rng = np.random.default_rng(seed)
@@ -97,9 +97,7 @@ def train(labelled: DataFrame, cut_probability: float = 0.5, max_rows: int = MAX
             yield pd.DataFrame({"_draw": batch["_draw"], "good": batch["good"], "described": [describe(t) for t in batch["text"]]})
 
     sample = rows.mapInPandas(described, "_draw long, good boolean, described array<double>").toPandas().sort_values("_draw")
-    values = np.array(sample["described"].tolist(), dtype=float).reshape(len(sample), -1)
-    if not len(sample):
-        values = np.zeros((0, len(describe(None))))
+    values = np.array(sample["described"].tolist(), dtype=float).reshape(len(sample), len(describe(None)))
     return fit(values, sample["good"].to_numpy(bool), cut_probability)
 
 
@@ -108,7 +106,7 @@ def quality_score(model: QualityModel, text: str = "text") -> Column:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            described = np.array([describe(t) for t in texts], dtype=float).reshape(len(texts), -1)
-            yield pd.Series(model.score(described) if len(texts) else [], dtype=float)
+            described = np.array([describe(t) for t in texts], dtype=float).reshape(len(texts), len(describe(None)))
+            yield pd.Series(model.score(described))
 
     return score(F.col(text))

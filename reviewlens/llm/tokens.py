@@ -19,6 +19,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ from reviewlens.llm.text import text_bytes, whole
 
 PART_BYTES = 32 << 20
 BLOCK_IDS = 1 << 20
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 #: A space before white space, or at the end: there a text can't be cut into words on its own.
 _JOINED = re.compile(r" (?:\s|$)")
 
@@ -46,22 +47,34 @@ def _cuts_at_spaces(definition: str) -> bool:
 
 
 class _Ids(dict):
-    """Ids of words with the space before them, as bytes; each is encoded once."""
+    """Ids of words with the space before them, as bytes.
+
+    When it is full, its words become the older half, from which words still in use come back.
+    """
+
+    def __init__(self, definition: str, kind: str):
+        from tokenizers import Tokenizer
 
-    def __init__(self, tokenizer, kind):
         super().__init__()
-        self.tokenizer, self.kind = tokenizer, kind
+        self.tokenizer, self.kind, self.older = Tokenizer.from_str(definition), kind, {}
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.kind).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-        found = self[word] = self.encode(" " + word)
+        found = self[word] = self.older.get(word) or self.encode(" " + word)
         return found
 
 
+@lru_cache(maxsize=1)
+def _known(definition: str, kind: str) -> _Ids:
+    """One for each Python worker, which serves many tasks: they share the words they have met."""
+    return _Ids(definition, kind)
+
+
 def tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     """(part, row, doc_id, ids): little-endian ids of each document, in ascending ``doc_id`` order.
 
@@ -76,7 +89,7 @@ def tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        known, row, part = _Ids(Tokenizer.from_str(shared.value), kind), 0, TaskContext.get().partitionId()
+        known, row, part = _known(shared.value, kind), 0, TaskContext.get().partitionId()
         for batch in batches:
             coded = []
             for text in batch["text"]:

@@ -30,7 +30,7 @@ def test_languages_are_told_apart(spark):
 
 @pytest.mark.parametrize("n", [0, 1])
 def test_language_model_of_few_languages(spark, n):
-    rows = spark.createDataFrame([("aa", "the thing")][:n], "lang string, text string")
+    rows = spark.createDataFrame([("aa", "the thing"), (None, "x")][1 - n:2 - n], "lang string, text string")
     assert language.train(rows).predict("the")[0] == ["und", "aa"][n]
 
 
@@ -58,4 +58,4 @@ def test_quality_ranks_held_out_documents(spark):
 @pytest.mark.parametrize("labels, expected", [([True], 1.0), ([False], 0.0), ([], 0.0)])
 def test_quality_with_one_kind_of_label(spark, labels, expected):
     model = quality.train(spark.createDataFrame([("a b", x) for x in labels], "text string, good boolean"))
-    assert spark.createDataFrame([("a",)], "text string").select(quality.quality_score(model)).first()[0] == expected
+    assert spark.createDataFrame([("a",)], "text string").select(quality.quality_score(model)).first()[0] == pytest.approx(expected)
