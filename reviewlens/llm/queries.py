@@ -48,8 +48,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and of an edited copy, with the likeness to it and to the next document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", whole("text").alias("text"))
-    neighbours = simhash.with_next(docs)
-    versions = simhash.edited_texts(docs, neighbours)
+    ensure_checkpoint_dir(spark)
+    versions = simhash.edited_texts(docs)
     prints = simhash.fingerprints(
         versions.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                         F.explode(F.array(F.struct(F.lit(0).alias("edited"), "text"),

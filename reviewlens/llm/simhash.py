@@ -15,10 +15,12 @@ all-zero fingerprint.  Rows that share an id count as one document.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reviewlens.llm.text import words
 
@@ -82,23 +84,29 @@ def close_pairs(prints: DataFrame, radius: int) -> DataFrame:
                  .filter(F.col("distance") <= radius).distinct())
 
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """(doc_id, next_id): the next document in descending id order; after the last comes the first."""
-    from reviewlens.operators.ranking import ordinal
-
-    placed = ordinal(docs.select("doc_id").distinct(), [F.desc("doc_id")], "position")
-    n = placed.count()
-    back = placed.select(F.col("doc_id").alias("next_id"), F.when(F.col("position") == 1, F.lit(n))
-                         .otherwise(F.col("position") - 1).alias("position"))
-    return placed.join(back, "position").select("doc_id", "next_id")
-
-
-def edited_texts(docs: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """(doc_id, next_id, n_chars, text, edited): the last third of each text is replaced by the start of the next."""
-    third = F.floor(F.length("text") / 3).cast("int")
-    needs = docs.select("doc_id", third.alias("need")).join(neighbours, "doc_id")
-    heads = docs.select(F.col("doc_id").alias("next_id"), "text").join(needs, "next_id").select(
-        "doc_id", "next_id", F.substring(F.col("text"), F.lit(1), F.col("need")).alias("head"))
-    kept = F.substring(F.col("text"), F.lit(1), F.length("text") - third)
-    return docs.select("doc_id", "text").join(heads, "doc_id").select(
-        "doc_id", "next_id", F.length("text").cast("bigint").alias("n_chars"), "text", F.concat(kept, "head").alias("edited"))
+def edited_texts(docs: DataFrame, bucket_rows: int = 2000) -> DataFrame:
+    """(doc_id, next_id, n_chars, text, edited): the last third of each text is replaced by the start of the next.
+
+    The next document is the one with the next lower id; after the lowest comes the highest.
+    Documents are dealt into ranges of ids, each sorted on its own, so every text is moved once.
+    A small table holds the first document of each range, which follows the range above.
+    """
+    ranges = docs.count() // bucket_rows + 1
+    shares = [i / ranges for i in range(1, ranges)]
+    edges = docs.approxQuantile("doc_id", shares, 0.1 / ranges) if shares else []
+    cuts = F.from_json(F.lit(json.dumps(sorted({int(e) for e in edges}))), "array<bigint>")
+    rows = docs.select("doc_id", "text", F.aggregate(
+        cuts, F.lit(0), lambda at, cut: at + (F.col("doc_id") > cut).cast("int")).alias("_range"))
+    tops = rows.groupBy("_range").agg(F.max("doc_id").alias("doc_id"))
+    above = Window.orderBy(F.desc("_range"))
+    everything = above.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    follows = tops.select(F.coalesce(F.lag("_range").over(above), F.min("_range").over(everything)).alias("_range"), "doc_id")
+    heads = docs.join(F.broadcast(follows), "doc_id").groupBy("_range").agg(
+        F.first("doc_id").alias("_head_id"), F.first("text").alias("_head"))
+    down = Window.partitionBy("_range").orderBy(F.desc("doc_id"))
+    chained = rows.withColumn("_next", F.lead(F.struct("doc_id", "text")).over(down)).join(heads, "_range").select(
+        "doc_id", "text", F.coalesce("_next", F.struct(F.col("_head_id").alias("doc_id"), F.col("_head").alias("text"))).alias("_next"))
+    length = F.length("text")
+    third = F.floor(length / 3).cast("int")
+    edited = F.concat(F.substring(F.col("text"), F.lit(1), length - third), F.substring(F.col("_next.text"), F.lit(1), third))
+    return chained.select("doc_id", F.col("_next.doc_id").alias("next_id"), length.cast("bigint").alias("n_chars"), "text", edited.alias("edited"))

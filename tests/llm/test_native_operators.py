@@ -1,6 +1,5 @@
 """Secrets, contamination, mixing and fingerprints against plain Python on rows made here."""
 
-import hashlib
 import random
 import re
 
@@ -120,12 +119,12 @@ def test_fingerprints_follow_votes_and_close_pairs_are_complete(spark):
     assert got == expected and got
 
 
-def test_edited_text_takes_the_start_of_the_next_document(spark):
+@pytest.mark.parametrize("bucket_rows", [1, 2, 2000])
+def test_edited_text_takes_the_start_of_the_next_document(spark, bucket_rows):
     texts = ["0123456789é", "", "ab", "😀😀😀xyz", "q" * 50]
     df = docs(spark, texts)
-    got = {r.doc_id: r for r in simhash.edited_texts(df, simhash.with_next(df)).collect()}
+    got = {r.doc_id: r for r in simhash.edited_texts(df, bucket_rows).collect()}
     for i, text in enumerate(texts):
         cut, following = len(text) // 3, texts[i - 1]
         assert got[i].edited == text[:len(text) - cut] + following[:cut]
-        assert got[i].n_chars == len(text)
-    assert hashlib.sha256(got[3].edited.encode()).hexdigest()
+        assert (got[i].n_chars, got[i].next_id) == (len(text), (i - 1) % len(texts))
