@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import contamination, language, mixing, quality, secrets, simhash, tokens
+from reviewlens.llm import contamination, jaccard, language, mixing, ppm, quality, secrets, simhash, tokens
 from reviewlens.llm.text import whole
 from reviewlens.sources.stages import ensure_checkpoint_dir
 from reviewlens.sources.tables import read_table
@@ -93,3 +93,14 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokens.write(read_table(spark, data_dir, "documents"), folder, path, end_id=2)
     return tokens.checksums(tokens.read(spark, folder))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a byte model and a word model of six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return ppm.score_texts(docs.select("doc_id", "text", (_remainder(7) == 2).alias("held_out")))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document: four-word shingle sets that overlap by 85 percent."""
+    return jaccard.similar_documents(read_table(spark, data_dir, "documents"), size=4, threshold=85)
