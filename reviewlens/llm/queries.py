@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import contamination, jaccard, language, mixing, ppm, quality, secrets, simhash, tokens
+from reviewlens.llm import contamination, jaccard, language, mixing, ppm, quality, repeats, secrets, simhash, tokens
 from reviewlens.llm.text import whole
 from reviewlens.sources.stages import ensure_checkpoint_dir
 from reviewlens.sources.tables import read_table
@@ -104,3 +104,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document: four-word shingle sets that overlap by 85 percent."""
     return jaccard.similar_documents(read_table(spark, data_dir, "documents"), size=4, threshold=85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that also start elsewhere."""
+    return repeats.fingerprint(repeats.remove_repeats(read_table(spark, data_dir, "documents")))
