@@ -172,14 +172,8 @@ def fetch_reviewed_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_review_records(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 1) -> DataFrame:
-    """A repeatable Bernoulli sample of the feed, saved as JSON lines.
-
-    Each record is kept when a hash of (seed, review_id) falls below ``fraction``, so the
-    sample does not depend on partitioning; exact copies of a record share its draw.
-    """
-    from reviewlens.functions.scalar import hash_uniform
-    raw = ReviewStudy(spark, data_dir).raw_reviews
-    sample = raw.filter(hash_uniform(F.lit(seed), F.col("review_id")) < F.lit(fraction))
+    """A Bernoulli sample of the feed, saved as JSON lines: each row is kept on its own draw."""
+    sample = ReviewStudy(spark, data_dir).raw_reviews.sample(fraction=fraction, seed=seed)
     path = StageStore.new_run(spark, "sample_review_records").json("review_sample", sample)
     return spark.read.schema(SCHEMAS["product_reviews"]).json(path)
 

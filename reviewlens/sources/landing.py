@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# One CSV cell: a double-quoted field or a run of characters without comma or quote.
-_CSV_CELL = r'(?:^|,)("[^"]*"|[^,"]*)'
+# One CSV cell after its comma: a double-quoted field, in which "" stands for a quote, or plain text.
+_CSV_CELL = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 # Cells that mean "no value" in the daily reports.
 REPORT_NULL_TOKENS = ["Nr", "NR", "-", ""]
 # Date layouts of the daily reports: ISO, US month/day/year and day month-name year.
@@ -32,8 +32,8 @@ def file_stem(path: str | Column) -> Column:
 def csv_cells(line: str | Column) -> Column:
     """Split a CSV line into cells, removing the quotes around quoted cells."""
     c = F.col(line) if isinstance(line, str) else line
-    cells = F.regexp_extract_all(c, F.lit(_CSV_CELL), 1)
-    return F.transform(cells, lambda x: F.regexp_replace(x, r'^"|"$', ""))
+    cells = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_CSV_CELL), 1)
+    return F.transform(cells, lambda x: F.replace(F.regexp_replace(x, r'^"|"$', ""), F.lit('""'), F.lit('"')))
 
 
 def report_number(cell: Column) -> Column:

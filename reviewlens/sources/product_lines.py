@@ -1,16 +1,21 @@
-"""Product metadata dump: one Python-style dict literal per line.
-
-The lines are rewritten into JSON with regular expressions and parsed by Spark's JSON
-reader; no line is ever evaluated.  Python-only syntax is translated first: ``\\xNN``
-escapes become ``\\u00NN``, ``u'...'`` prefixes are dropped and ``None`` becomes ``null``.
-A line is accepted only when it parses, is exactly one top-level dict (brackets, counted
-outside string literals, close only at the very end) and holds a string ``asin``.
-Everything else goes to a rejects table with its file name.
+"""Product metadata dump: one Python dict literal per line.
+
+Lines are read with Python's own literal parser, which accepts literals only and runs nothing, in
+Arrow batches.  A line is a product record when it is one dict literal whose ``asin`` is a string;
+all other lines go to a rejects table with their file name.  Fields of an unexpected type count as
+absent; a price given as text is read as a number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import ast
+import json
+import math
+import warnings
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,63 +28,54 @@ PRODUCT_SCHEMA = T.StructType([
     T.StructField("categories", T.ArrayType(T.ArrayType(T.StringType()))),
     T.StructField("brand", T.StringType()),
     T.StructField("related", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
-JSON_OPTIONS = {
-    "allowSingleQuotes": "true",
-    "allowBackslashEscapingAnyCharacter": "true",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
-}
-
-# A single- or double-quoted Python string literal, escapes included.
-_STRING = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
-# Start of a value position: after an opening bracket, a colon or a comma.
-_VALUE_START = r"([\[{:,]\s*)"
-
-
-def python_literal_to_json(line: str | Column) -> Column:
-    c = F.col(line) if isinstance(line, str) else line
-    c = F.regexp_replace(c, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
-    c = F.regexp_replace(c, _VALUE_START + r"[uU](['\"])", "$1$2")
-    c = F.regexp_replace(c, _VALUE_START + r"None(?=\s*[,}\]])", "$1null")
-    c = F.regexp_replace(c, _VALUE_START + r"True(?=\s*[,}\]])", "$1true")
-    c = F.regexp_replace(c, _VALUE_START + r"False(?=\s*[,}\]])", "$1false")
-    return c
-
-
-def is_single_dict(line: str | Column) -> Column:
-    """True when the text is one bracket-balanced dict whose outer brace closes last."""
-    c = F.col(line) if isinstance(line, str) else line
-    skeleton = F.trim(F.regexp_replace(c, _STRING, "S"))
-    brackets = F.regexp_replace(skeleton, r"[^\[\]{}]", "")
-    steps = F.transform(F.split(brackets, ""),
-                        lambda ch: F.when(ch.isin("{", "["), F.lit(1)).otherwise(F.lit(-1)))
-    # Fold the depth; count how often it returns to zero and whether it ever goes negative.
-    state = F.aggregate(
-        steps,
-        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("zeros"), F.lit(False).alias("neg")),
-        lambda acc, s: F.struct(
-            (acc["depth"] + s).alias("depth"),
-            (acc["zeros"] + F.when(acc["depth"] + s == 0, 1).otherwise(0)).alias("zeros"),
-            (acc["neg"] | (acc["depth"] + s < 0)).alias("neg")))
-    return (skeleton.startswith("{") & skeleton.endswith("}") & (state["depth"] == 0)
-            & (state["zeros"] == 1) & ~state["neg"])
-
-
-def has_string_asin(line: str | Column) -> Column:
-    c = F.col(line) if isinstance(line, str) else line
-    return c.rlike(r"""[{,]\s*['"]asin['"]\s*:\s*[uU]?['"]""")
+
+def _text(value: object) -> str | None:
+    """A string, with surrogate pairs from two escapes joined to one character."""
+    return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace") if isinstance(value, str) else None
+
+
+def _price(value: object) -> float | None:
+    try:
+        number = float(value) if isinstance(value, (int, float, str)) and not isinstance(value, bool) else math.nan
+    except (ValueError, OverflowError):
+        return None
+    return number if math.isfinite(number) else None
+
+
+def _texts(value: object) -> list[str | None] | None:
+    return [_text(x) for x in value] if isinstance(value, (list, tuple)) else None
+
+
+def product_record(line: str | None) -> str | None:
+    """The line's product record as JSON, or None when it isn't one."""
+    try:
+        record = ast.literal_eval(line or "")
+    except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
+        return None
+    if not isinstance(record, dict) or not isinstance(record.get("asin"), str):
+        return None
+    ranks, lists, related = (record.get(k) for k in ("salesRank", "categories", "related"))
+    return json.dumps({
+        **{k: _text(record.get(k)) for k in ("asin", "title", "imUrl", "brand")},
+        "price": _price(record.get("price")),
+        "salesRank": {_text(k): v for k, v in ranks.items() if isinstance(k, str) and type(v) is int and abs(v) < 1 << 63}
+        if isinstance(ranks, dict) else None,
+        "categories": [_texts(x) for x in lists] if isinstance(lists, (list, tuple)) else None,
+        "related": {_text(k): _texts(v) for k, v in related.items() if isinstance(k, str)} if isinstance(related, dict) else None,
+    })
 
 
 def parse_product_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw ``(file_name, line)`` rows into parsed records and rejected lines."""
-    parsed = lines.withColumn(
-        "_rec", F.from_json(python_literal_to_json("line"), PRODUCT_SCHEMA, JSON_OPTIONS))
-    ok = (F.col("line").isNotNull() & is_single_dict("line") & has_string_asin("line")
-          & F.col("_rec").isNotNull() & F.col("_rec._corrupt").isNull() & F.col("_rec.asin").isNotNull())
-    parsed = parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    good = parsed.filter("_ok").select("file_name", "line", "_rec.*").drop("_corrupt")
-    rejects = parsed.filter(~F.col("_ok")).select("file_name", "line")
-    return good, rejects
+    @F.pandas_udf("string")
+    def records(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore", SyntaxWarning)
+            for batch in batches:
+                yield pd.Series([product_record(line) for line in batch], dtype=object)
+
+    parsed = lines.select("file_name", "line", records("line").alias("_json"))
+    good = parsed.filter(F.col("_json").isNotNull()).select("file_name", "line", F.from_json("_json", PRODUCT_SCHEMA).alias("_rec"))
+    return good.select("file_name", "line", "_rec.*"), parsed.filter(F.col("_json").isNull()).select("file_name", "line")

@@ -75,3 +75,27 @@ def test_main_category_first_mapped_name_in_list_order(spark):
     cmap = spark.createDataFrame([("a", "A"), ("b", "B")], "category string, main_category string")
     got = {r.asin: r.main_category for r in main_category(products, cmap).collect()}
     assert got == {"p1": "B", "p2": None, "p3": None, "p4": "A"}
+
+
+def test_product_lines_keep_strings_and_odd_fields(spark):
+    long = "x" * 100_000
+    lines = [
+        "{'asin': 'A1', 'title': 'Sizes: None, True, All', 'price': '9.99', 'related': ['a'],}",
+        "{'asin': 'A2', 'title': '\\U0001f600 caf\\xe9 \\ud83d\\ude00', 'salesRank': {'Toys': 3}}",
+        "{'asin': 'A3', 'title': '" + long + "'}",
+        "{'asin': 7}", "{'asin': 'A4'} {}", "[" * 5000,
+    ]
+    good, rejects = parse_product_lines(spark.createDataFrame([("f", x) for x in lines], "file_name string, line string"))
+    got = {r.asin: r for r in good.collect()}
+    assert set(got) == {"A1", "A2", "A3"} and rejects.count() == 3
+    assert (got["A1"].title, got["A1"].price, got["A1"].related) == ("Sizes: None, True, All", 9.99, None)
+    assert (got["A2"].title, got["A2"].salesRank) == ("\U0001f600 caf\xe9 \U0001f600", {"Toys": 3})
+    assert got["A3"].title == long
+
+
+def test_csv_cells_keep_their_places(spark):
+    from reviewlens.sources.landing import csv_cells
+
+    lines = [",a,b", "a,,", '"x, ""y""",2', ""]
+    got = spark.createDataFrame([(x,) for x in lines], "line string").select(csv_cells("line")).collect()
+    assert [r[0] for r in got] == [["", "a", "b"], ["a", "", ""], ['x, "y"', "2"], [""]]
