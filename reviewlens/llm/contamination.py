@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.text import shingle_hashes, whole
+from reviewlens.sources.stages import ensure_checkpoint_dir
 
 SHINGLE = 5
 BROADCAST_ROWS = 1_000_000
@@ -39,12 +40,13 @@ def item_sketches(items: DataFrame, threshold: float) -> DataFrame:
 
 def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(doc_id, item_id, item_shingles, shared, containment) of every leaked item."""
+    ensure_checkpoint_dir(docs.sparkSession)
     sketches = item_sketches(items, threshold)
     keys = sketches.select("item_id", F.explode("kept").alias("shingle")).distinct()
     if keys.count() <= BROADCAST_ROWS:
         keys = F.broadcast(keys)
     held = docs.select("doc_id", F.explode(_shingles("text")).alias("shingle"))
-    candidates = held.join(keys, "shingle").select("doc_id", "item_id").distinct()
+    candidates = held.join(keys, "shingle").select("doc_id", "item_id").distinct().checkpoint()
     texts = docs.select("doc_id", "text").join(candidates.select("doc_id").distinct(), "doc_id")
     texts = texts.select("doc_id", _shingles("text").alias("doc_shingles"))
     pairs = candidates.join(sketches.select("item_id", "item_shingles"), "item_id").join(texts, "doc_id")
