@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 from reviewlens.llm.text import n_words
 from reviewlens.sources.stages import ensure_checkpoint_dir
 
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 
 
 def cyclic_weights(docs: DataFrame, weights: list[float]) -> DataFrame:

@@ -75,7 +75,7 @@ def test_leaked_items_match_plain_containment(spark):
     assert contamination.drop_contaminated(docs(spark, found), items_df).count() == len(found) - len({d for d, _ in got})
 
 
-@pytest.mark.parametrize("bucket_rows", [3, 20_000])
+@pytest.mark.parametrize("bucket_rows", [3, 2_000])
 def test_mix_meets_water_filled_targets(spark, monkeypatch, bucket_rows):
     monkeypatch.setattr(mixing, "BUCKET_ROWS", bucket_rows)
     rng = random.Random(2)
