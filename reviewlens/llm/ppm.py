@@ -131,7 +131,7 @@ def _score_block(n_words: int, kinds: int):
         counted: dict[bytes, float] = {}
         for text in texts:
             words = [*text.split(), END_WORD]
-            new = list(set(words) - counted.keys())
+            new = [w for w in set(words) if w not in counted]
             counted.update(zip(new, values[np.searchsorted(keys, [_word_key(w) for w in new])] if new else []))
             n = np.fromiter(map(counted.__getitem__, words), dtype=float, count=len(words))
             out.append((len(words), int((n > 0).sum()), float(np.log10((n + 1) / (n_words + kinds + 1)).sum())))
