@@ -5,6 +5,8 @@ A word is a maximal run of characters other than the space and the controls 9 to
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,23 @@ def n_words(text: str | Column) -> Column:
     return F.size(F.filter(F.split(whole(text), _GAP), lambda w: w != "")).cast("bigint")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once a row.
+
+    Spark computes an argument of a higher-order function anew wherever the expression repeats it;
+    a lambda's variable is computed before.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def shingle_hashes(tokens: Column, n: int) -> Column:
     """64-bit hashes of all runs of ``n`` tokens, in order; empty when there are fewer tokens."""
-    hashed = F.transform(tokens, lambda w: F.xxhash64(w))
-    runs = hashed
-    for k in range(1, n):
-        later = F.slice(hashed, F.lit(k + 1), F.greatest(F.size(hashed) - k, F.lit(0)))
-        runs = F.zip_with(runs, later, lambda a, b: F.xxhash64(a, b))
-    return F.slice(runs, F.lit(1), F.greatest(F.size(hashed) - (n - 1), F.lit(0)))
+    def runs(hashed: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(hashed) - n)
+        found = F.transform(starts, lambda i: F.xxhash64(*[F.get(hashed, i + k) for k in range(n)]))
+        return F.when(F.size(hashed) >= n, found).otherwise(F.array().cast("array<bigint>"))
+
+    return once(F.transform(tokens, lambda w: F.xxhash64(w)), runs)
 
 
 def text_bytes(docs: DataFrame, text: str = "text") -> int:
