@@ -22,17 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reviewlens.llm.text import words
+from reviewlens.llm.text import once, words
 
 HALVES = 2
 _LANES = 0x0000000100000001
 
 
 def _terms(text: str) -> Column:
-    hashed = F.transform(words(text), lambda w: F.xxhash64(w))
-    following = F.slice(hashed, F.lit(2), F.greatest(F.size(hashed) - 1, F.lit(1)))
-    pairs = F.zip_with(hashed, following, lambda a, b: F.xxhash64(a, b))
-    return F.slice(pairs, F.lit(1), F.greatest(F.size(hashed) - 1, F.lit(1)))
+    def pairs(hashed: Column) -> Column:
+        last = F.greatest(F.size(hashed) - 2, F.lit(0))
+        found = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.get(hashed, i), F.get(hashed, i + 1)))
+        return F.when(F.size(hashed) > 0, found).otherwise(F.array().cast("array<bigint>"))
+
+    return once(F.transform(words(text), lambda w: F.xxhash64(w)), pairs)
 
 
 def fingerprints(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
