@@ -56,6 +56,11 @@ def literal_map(rows, key: str, values: list[str]) -> Column:
     return F.expr(f"map_from_arrays(array({keys}), array({structs}))")
 
 
+def holds_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; only their number reaches the driver."""
+    return df.count() <= max_rows
+
+
 class ArrayLookup:
     """Resolve each element of an array column against a key -> struct(values) table.
 
@@ -73,7 +78,7 @@ class ArrayLookup:
         self.values = values
         rows = bounded_rows(self.table, max_inline)
         self.map = literal_map(rows, key, values) if rows is not None else None
-        self.small = rows is not None or bounded_rows(self.table.select(key), max_broadcast) is not None
+        self.small = rows is not None or holds_at_most(self.table, max_broadcast)
 
     def apply(self, df: DataFrame, id_col: str, array_col: str, out_col: str) -> DataFrame:
         """Add ``out_col``: for each element of ``array_col``, its struct of values or null."""

@@ -45,11 +45,12 @@ def equal_width_edges(df: DataFrame, col: str, bins: int) -> list[float]:
 
 
 def histogram(df: DataFrame, col: str, edges: list[float], by: list[str] | None = None,
-              keep_empty: bool = True) -> DataFrame:
+              keep_empty: bool = True, rows: str | None = None) -> DataFrame:
     """Counts per bin (left-closed, last bin closed); values outside the edges are dropped.
 
     With ``keep_empty`` every (group, bin) appears, zero counts included.  Identical edges
-    (a constant column) put every value in bin 1.
+    (a constant column) put every value in bin 1.  ``rows`` names a column that says how many
+    rows a row of ``df`` stands for.
     """
     by = by or []
     nbins = len(edges) - 1
@@ -57,7 +58,8 @@ def histogram(df: DataFrame, col: str, edges: list[float], by: list[str] | None
         binned = df.withColumn("bin", F.when(F.col(col) == edges[0], F.lit(1)))
     else:
         binned = df.withColumn("bin", bin_by_edges(col, edges))
-    counts = binned.filter(F.col("bin").isNotNull()).groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = binned.filter(F.col("bin").isNotNull()).groupBy(*by, "bin").agg(
+        (F.sum(rows) if rows else F.count(F.lit(1))).alias("count"))
     if not keep_empty:
         return counts
     bins_array = F.array(*[F.struct(F.lit(i + 1).alias("bin"), F.lit(float(edges[i])).alias("lo"),

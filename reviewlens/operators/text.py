@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.scalar import col_of
 from pyspark.sql.window import Window
 
-from reviewlens.operators.lookup import ArrayLookup, bounded_rows
+from reviewlens.operators.lookup import ArrayLookup, bounded_rows, holds_at_most
 
 # The four disclosure phrases of the quick phrase test (case and spacing exact).
 DISCLOSURE_PHRASES = ["unbiased review", "honest review", "in exchange for", "disclaimer"]
@@ -131,13 +131,16 @@ def dead_rules(rules: DataFrame, stop_words: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- sentiment
 
 def lexicon_entries(lexicon: DataFrame) -> DataFrame:
-    """One row per token: its valence (if any) and its modifier kind and weight (if any)."""
+    """One row per token: its valence (if any) and its modifier kind and weight (if any).
+
+    Of several modifier kinds the alphabetically first one counts.
+    """
     lex = lexicon.dropDuplicates(["kind", "token"])
     is_valence = F.col("kind") == "valence"
     return (lex.groupBy("token").agg(
         F.max(F.when(is_valence, F.col("weight"))).alias("valence"),
         F.min(F.when(~is_valence, F.col("kind"))).alias("mod_kind"),
-        F.max_by(F.when(~is_valence, F.col("weight")), F.when(~is_valence, F.col("kind"))).alias("mod_weight")))
+        F.min_by(F.when(~is_valence, F.col("weight")), F.when(~is_valence, F.col("kind"))).alias("mod_weight")))
 
 
 def _sign(x: Column) -> Column:
@@ -164,7 +167,7 @@ def sentiment_scores(df: DataFrame, id_col: str, text_col: str, lexicon: DataFra
     aggregate add no shuffle.
     """
     entries = lexicon_entries(lexicon)
-    if bounded_rows(entries.select("token"), max_broadcast_keys) is not None:
+    if holds_at_most(entries, max_broadcast_keys):
         entries = F.broadcast(entries)
     text = F.coalesce(F.col(text_col), F.lit(""))
     # Leading punctuation before a non-punctuation character, trailing after one.

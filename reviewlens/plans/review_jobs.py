@@ -167,8 +167,9 @@ def fetch_reviewed_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     # Partitioned by dump file; every task writes its own part of each file's folder.
     path = store.text("reviewed_metadata", kept.select(F.col("line").alias("value"), "file_name"),
                       compression="gzip", partition_by=["file_name"])
-    back = spark.read.option("basePath", path).text(path)
-    return back.select(F.col("file_name").cast("string"), F.col("value").alias("line"))
+    # The declared type keeps file names such as 001 as they are.
+    back = spark.read.schema("value string, file_name string").text(path)
+    return back.select("file_name", F.col("value").alias("line"))
 
 
 def sample_review_records(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 1) -> DataFrame:

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from reviewlens.functions.scalar import linspace
+from reviewlens.functions.scalar import bin_by_edges, linspace
 from reviewlens.operators import bootstrap as B
 from reviewlens.operators import stats as ST
+from reviewlens.sources.stages import ensure_checkpoint_dir
 
 ELECTRONICS = "Electronics"
 COHORTS = ["incentivized", "other", "whole", "electronics_incentivized", "electronics_other"]
@@ -90,7 +92,6 @@ def compound_histogram(cohort_rows: DataFrame, by: list[str], weight: Column | N
     """Weighted counts of compound_score in the ten histogram bins, every bin present."""
     w = weight if weight is not None else F.lit(1)
     binned = cohort_rows.select(*by, w.alias("w"), "compound_score")
-    from reviewlens.functions.scalar import bin_by_edges
     counts = (binned.withColumn("bin", bin_by_edges("compound_score", COMPOUND_EDGES))
                     .groupBy(*by).agg(*[F.sum(F.when(F.col("bin") == b, F.col("w")).otherwise(0)).alias(f"b{b}")
                                         for b in range(1, len(COMPOUND_EDGES))]))
@@ -187,33 +188,33 @@ def category_shares(scored: DataFrame) -> DataFrame:
     inc = F.col("incentivized")
     per = scored.groupBy("main_category").agg(
         F.count_if(inc).alias("incent_reviews"), F.count_if(~inc).alias("other_reviews"))
-    totals = ST.scalar_aggregates(scored, i=F.count_if(inc), o=F.count_if(~inc))
-    ti, to = totals["i"] or 0, totals["o"] or 0
-    return per.select(
-        "main_category", F.col("incent_reviews").cast("bigint"), F.col("other_reviews").cast("bigint"),
-        (F.col("incent_reviews") / F.lit(ti) if ti else F.lit(None).cast("double")).alias("incent_share"),
-        (F.col("other_reviews") / F.lit(to) if to else F.lit(None).cast("double")).alias("other_share"))
+    # The window runs over one row per category.
+    everything = Window.partitionBy(F.lit(0))
+    return per.select("main_category", "incent_reviews", "other_reviews", *[
+        F.try_divide(n, F.sum(n).over(everything)).alias(share)
+        for n, share in (("incent_reviews", "incent_share"), ("other_reviews", "other_share"))])
 
 
 def word_count_histogram(scored: DataFrame, bins: int = 10) -> DataFrame:
-    edges = ST.equal_width_edges(scored, "word_count", bins)
-    hist = ST.histogram(scored, "word_count", edges, by=["incentivized"])
-    sizes = scored.groupBy("incentivized").agg(F.count(F.lit(1)).alias("_rows"))
-    return (hist.join(sizes, "incentivized")
-                .select("incentivized", "bin", "lo", "hi", "count",
-                        (F.col("count") / F.col("_rows")).alias("share")))
+    """Reviews are counted per length once; edges, bins and shares come from those counts."""
+    ensure_checkpoint_dir(scored.sparkSession)
+    lengths = ST.value_counts(scored, ["incentivized", "word_count"], "reviews").checkpoint()
+    edges = ST.equal_width_edges(lengths, "word_count", bins)
+    hist = ST.histogram(lengths, "word_count", edges, by=["incentivized"], rows="reviews")
+    return ST.shares_within(hist, "count", ["incentivized"]).select(
+        "incentivized", "bin", "lo", "hi", "count", "share")
 
 
 def salesrank_sentiment_grid(scored: DataFrame, bins: int = 20) -> DataFrame:
-    ranked = scored.filter(F.col("sales_rank").isNotNull())
-    x_edges = ST.equal_width_edges(ranked, "sales_rank", bins)
-    y_edges = linspace(-1.0, 1.0, bins)
-    from reviewlens.functions.scalar import bin_by_edges
-    xb = (F.when(F.col("sales_rank") == x_edges[0], F.lit(1)) if x_edges[0] == x_edges[-1]
-          else bin_by_edges("sales_rank", x_edges))
-    return (ranked.select(xb.alias("xbin"), bin_by_edges("compound_score", y_edges).alias("ybin"))
-                  .filter(F.col("xbin").isNotNull() & F.col("ybin").isNotNull())
-                  .groupBy("xbin", "ybin").agg(F.count(F.lit(1)).alias("count")))
+    """Reviews are counted per sales rank and sentiment bin once; the rank's edges come from those counts."""
+    ensure_checkpoint_dir(scored.sparkSession)
+    binned = scored.filter(F.col("sales_rank").isNotNull()).select(
+        "sales_rank", bin_by_edges("compound_score", linspace(-1.0, 1.0, bins)).alias("ybin"))
+    ranks = ST.value_counts(binned, ["sales_rank", "ybin"], "reviews").checkpoint()
+    edges = ST.equal_width_edges(ranks, "sales_rank", bins)
+    cells = ST.histogram(ranks.filter(F.col("ybin").isNotNull()), "sales_rank", edges, by=["ybin"],
+                         keep_empty=False, rows="reviews")
+    return cells.select(F.col("bin").alias("xbin"), "ybin", "count")
 
 
 def tier_rating_intervals(scored: DataFrame, replicates: int = 10, seed: int = 1) -> DataFrame:
@@ -232,7 +233,6 @@ def sentiment_histogram_band(scored: DataFrame, replicates: int = 10, seed: int
     reps = B.poisson_replicates(narrow, "review_id", replicates, seed, salt=["cohort"])
     counts = compound_histogram(reps, ["cohort", "replicate"], F.col("w"))
     stats = counts.groupBy("cohort", "key").agg(F.avg("value").alias("m"), F.stddev_pop("value").alias("sd"))
-    from pyspark.sql.window import Window
     total = F.sum("m").over(Window.partitionBy("cohort"))
     z = B.z_value()
     return stats.select(

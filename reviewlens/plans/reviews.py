@@ -183,13 +183,13 @@ class ReviewStudy:
 
     @cached_property
     def scored(self) -> DataFrame:
-        """Filtered reviews with tagged tokens, lemmas, bigrams and the incentive flag."""
+        """Filtered reviews with the incentive flag and the rules that they match."""
         if self.store:
             df = self.with_flags(self.filtered)
         else:
             flagged = self.with_flags(self.enriched_reviews)
             df = join_review_products(flagged, keep_priced_categorized(self.products),
-                                      ["tagged", "lemmas", "bigrams", "matched", "incentivized"])
+                                      ["matched", "incentivized"])
         if self.store:
             df = self.store.parquet("scored", df)
             self.store.parquet("bigrams", df.select("review_id", "lemmas", "bigrams"))
