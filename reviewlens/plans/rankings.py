@@ -41,15 +41,24 @@ def ranking_entries(docs: DataFrame, source: str, fields: list[str]) -> DataFram
                    .select((F.col("_off") + F.col("i") + 1).cast("bigint").alias("position"), "e.*"))
 
 
+def element_content(html: F.Column, css_class: str, depth: int = 4) -> F.Column:
+    """What the first element with exactly this class attribute holds, up to its own end tag.
+
+    Elements of the same tag may be nested in it, ``depth`` levels deep.
+    """
+    other = r"[^<]++|<(?!/?\1\b)"
+    content = f"(?:{other})*+"
+    for _ in range(depth):
+        content = rf"(?:{other}|<\1\b[^>]*+>{content}</\1\s*+>)*+"
+    return F.regexp_extract(html, rf'<(\w++)\b[^>]*?\sclass\s*=\s*"{css_class}"[^>]*+>({content})', 2)
+
+
 def detail_number(html: str, css_class: str) -> F.Column:
-    """Text of the first 'number' element after the block with this exact class, as a double.
+    """Text of the first 'number' element inside the first element of this class, as a double.
 
-    The search stops at the next field block, so a missing block never borrows a number.
+    An element without a number gives null; it never borrows one from elsewhere on the page.
     """
-    others = "|".join(DETAIL_CLASSES.values())
-    pattern = (r'class\s*=\s*"' + css_class + r'"(?:(?!class\s*=\s*"(?:' + others + r')")[\s\S])*?'
-               r'class\s*=\s*"number"[^>]*>([^<]*)')
-    text = F.regexp_extract(F.col(html), pattern, 1)
+    text = F.regexp_extract(element_content(F.col(html), css_class), r'\sclass\s*=\s*"number"[^>]*>([^<]*)', 1)
     return F.when(text != "", F.regexp_replace(text, r"[,\s]", "").try_cast("double"))
 
 
