@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,13 +80,12 @@ class StageStore:
 
     def _committed(self, name: str) -> str | None:
         base = self.path(name)
-        for attempt in range(0, 100):
+        for attempt in count():
             candidate = base if attempt == 0 else f"{base}.attempt{attempt}"
             if not path_exists(self.spark, candidate):
                 return None
             if path_exists(self.spark, f"{candidate}/_SUCCESS"):
                 return candidate
-        return None
 
     def _free_slot(self, name: str) -> str:
         base = self.path(name)
