@@ -221,9 +221,8 @@ def similar_documents(docs: DataFrame, size: int = 4, threshold: int = 85) -> Da
     rest = rest.select("rep", "label", F.struct("key", "chunk").alias("group")).checkpoint()
     labels = _relabel(labels, _links(rest, texts, size, threshold).checkpoint())
 
-    classes = described.filter("n_shingles > 0").select("doc_id", "set_id").join(sets, "set_id").join(labels, "rep", "left")
-    classes = classes.select("doc_id", F.coalesce("label", "rep").alias("component_id"))
-    return described.select("doc_id", "n_shingles").join(classes, "doc_id", "left").select(
+    classes = sets.join(labels, "rep", "left").select("set_id", F.coalesce("label", "rep").alias("component_id"))
+    return described.join(classes, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

@@ -50,3 +50,10 @@ def test_no_rows_and_columns_stay(spark):
     copies = spark.createDataFrame([(3, "a b c d e f", "x"), (1, "A b c d e f", "y"), (2, None, None)], df.schema)
     kept = jaccard.keep_one_each(copies)
     assert kept.columns == df.columns and {r.doc_id for r in kept.collect()} == {1, 2}
+
+
+def test_repeated_rows_stay_single(spark):
+    rows = [(4, "a b c d e f"), (4, "a b c d e f"), (7, "a b c d e f"), (9, None), (9, None), (None, "z")]
+    found = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(4, 3, 4), (4, 3, 4), (7, 3, 4), (9, 0, 9), (9, 0, 9), (None, 1, None)], key=str)
