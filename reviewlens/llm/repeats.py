@@ -92,26 +92,33 @@ def maximal_repeats(texts: list[bytes], length: int = MATCH) -> Iterator[tuple[i
 
     An occurrence is reported with the longest repeat that starts there.
     """
-    suffixes = sorted(((t, s) for t, text in enumerate(texts) for s in range(len(text) - length + 1)),
-                      key=lambda x: texts[x[0]][x[1]:])
-
-    def common(a: tuple[int, int], b: tuple[int, int]) -> int:
-        x, y = texts[a[0]][a[1]:], texts[b[0]][b[1]:]
-        if x[:length] != y[:length]:
-            return 0
-        low, high = length, min(len(x), len(y))
+    # Suffixes that share their first ``length`` bytes with no other are in no interval.
+    heads: dict[bytes, list[tuple[int, int]]] = {}
+    for t, text in enumerate(texts):
+        for s in range(len(text) - length + 1):
+            heads.setdefault(text[s:s + length], []).append((t, s))
+    for places in heads.values():
+        if len(places) > 1:
+            yield from _intervals(texts, places, length)
+
+
+def _intervals(texts: list[bytes], places: list[tuple[int, int]], length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """Maximal repeats among the suffixes at ``places``, which share their first ``length`` bytes."""
+    tails = sorted((texts[t][s + length:], t, s) for t, s in places)
+
+    def common(x: bytes, y: bytes) -> int:
+        low, high = 0, min(len(x), len(y))
+        if x[:high] == y[:high]:
+            return length + high
         while low < high:
             middle = (low + high + 1) // 2
             low, high = (middle, high) if x[:middle] == y[:middle] else (low, middle - 1)
-        return low
-
-    def before(x: tuple[int, int]) -> set:
-        return {texts[x[0]][x[1] - 1] if x[1] else (-1, x[0])}
+        return length + low
 
     stack: list[list] = []  # common length, bytes before, occurrences not yet reported
-    for i in range(1, len(suffixes) + 1):
-        depth = common(suffixes[i - 1], suffixes[i]) if i < len(suffixes) else 0
-        lefts, waiting = before(suffixes[i - 1]), [suffixes[i - 1]]
+    for i, (tail, t, s) in enumerate(tails, 1):
+        depth = common(tail, tails[i][0]) if i < len(tails) else 0
+        lefts, waiting = {texts[t][s - 1] if s else (-1, t)}, [(t, s)]
         while stack and stack[-1][0] > depth:
             top = stack.pop()
             top[1] |= lefts
