@@ -19,7 +19,9 @@ Null texts count as empty.  Repeated rows repeat each other.  Texts below ``MATC
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -87,7 +89,7 @@ def anchors(raw: np.ndarray) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
-def maximal_repeats(texts: list[bytes], length: int = MATCH) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+def maximal_repeats(texts: Sequence[bytes], length: int = MATCH) -> Iterator[tuple[int, list[tuple[int, int]]]]:
     """(length, occurrences) of maximal repeats of ``length`` bytes or more; an occurrence is (text, start).
 
     An occurrence is reported with the longest repeat that starts there.
@@ -102,7 +104,7 @@ def maximal_repeats(texts: list[bytes], length: int = MATCH) -> Iterator[tuple[i
             yield from _intervals(texts, places, length)
 
 
-def _intervals(texts: list[bytes], places: list[tuple[int, int]], length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+def _intervals(texts: Sequence[bytes], places: list[tuple[int, int]], length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
     """Maximal repeats among the suffixes at ``places``, which share their first ``length`` bytes."""
     tails = sorted((texts[t][s + length:], t, s) for t, s in places)
 
@@ -135,11 +137,19 @@ def _intervals(texts: list[bytes], places: list[tuple[int, int]], length: int) -
                 stack.append([depth, lefts, waiting])
 
 
-def _repeats_of_group(rows: pd.DataFrame) -> pd.DataFrame:
-    found = [(rows["context"].iloc[t], start, start + length)
-             for length, places in maximal_repeats(rows["bytes"].tolist()) for t, start in places]
-    result = pd.DataFrame(found, columns=["context", "low", "high"])
-    return result.assign(anchor=rows["anchor"].iloc[0])[["anchor", "context", "low", "high"]]
+def _repeats_of_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Repeats within each anchor's contexts; rows come sorted by anchor, and one group at a time is held."""
+    rows = (row for batch in batches for row in zip(batch["anchor"].tolist(), batch["context"].tolist(), batch["bytes"]))
+    found: list[tuple[int, int, int, int]] = []
+    columns = ["anchor", "context", "low", "high"]
+    for anchor, group in groupby(rows, key=itemgetter(0)):
+        _, contexts, texts = zip(*group)
+        for length, places in maximal_repeats(texts, MATCH):
+            found += [(anchor, contexts[t], start, start + length) for t, start in places]
+        if len(found) > 100_000:
+            yield pd.DataFrame(found, columns=columns)
+            found = []
+    yield pd.DataFrame(found, columns=columns, dtype="int64")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -163,8 +173,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     text = docs.select("row", F.encode("text", "UTF-8").alias("_all")).dropDuplicates(["row"])
     cut = F.substring(F.col("_all"), (F.col("low") + 1).cast("int"), (F.col("high") - F.col("low")).cast("int"))
     pieces = store.parquet("pieces", open_groups.join(text, "row").select("anchor", "context", "kinds", cut.alias("bytes")))
-    small = pieces.filter(F.col("kinds") <= GROUP).groupBy("anchor").applyInPandas(
-        _repeats_of_group, "anchor long, context long, low long, high long")
+    # Most groups are tiny: a task goes through many of them in one call.
+    small = pieces.filter(F.col("kinds") <= GROUP).select("anchor", "context", "bytes").repartition("anchor").sortWithinPartitions("anchor")
+    small = small.mapInPandas(_repeats_of_groups, "anchor long, context long, low long, high long")
     strings = pieces.filter(F.col("kinds") > GROUP).select(
         "anchor", "context", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - MATCH)).alias("low"))
     strings = strings.select("anchor", "context", "low", F.xxhash64(F.substring(F.col("bytes"), F.col("low") + 1, F.lit(MATCH))).alias("string"))
