@@ -11,8 +11,8 @@ while the overlap that their bitmaps and sizes allow could still reach the thres
 while they aren't one component already.  What is left at the leaves is compared exactly.
 
 First every set joins the largest group it is in, which connects most copies.  Then all groups that
-still hold several components are searched.  A group of more than ``CHUNK`` sets is spread over many
-tasks: its largest component is split, and every chunk meets all sets that are outside of it.
+still hold several components are searched.  Their sets are dealt into blocks of about ``CHUNK``, the largest
+component apart from the rest, and each pair of blocks that could hold a new link is a task of its own.
 
 Texts with fewer words than a shingle have their whole sequence as one.  Texts without words and
 null texts have no shingle and link with nothing.  Repeated rows fall together.
@@ -102,18 +102,23 @@ class _Node:
 
 
 class SignatureTree:
-    """Joins the components of sets that overlap enough."""
+    """Joins the components of sets that overlap enough; with two ``sides``, only across them."""
 
-    def __init__(self, sets: list[np.ndarray], labels: list[int], threshold: int):
+    def __init__(self, sets: list[np.ndarray], labels: list[int], threshold: int, sides: list[int] | None = None):
         self.sets, self.threshold, self.parent = sets, threshold, {x: x for x in labels}
-        self.labels, sizes = labels, [len(s) for s in sets]
-        bitmaps = []
+        self.labels, self.sizes, self.bitmaps = labels, [len(s) for s in sets], []
         for s in sets:
             bits = np.zeros(BITMAP, dtype=np.uint8)
             bits[(s >> np.uint64(20)) % np.uint64(BITMAP)] = 1
-            bitmaps.append(int.from_bytes(np.packbits(bits).tobytes()))
-        order = sorted(range(len(sets)), key=lambda i: (int(sets[i][0]), sizes[i]))
-        self._within(_Node(order, bitmaps, sizes))
+            self.bitmaps.append(int.from_bytes(np.packbits(bits).tobytes()))
+        self.shared = [n - b.bit_count() for n, b in zip(self.sizes, self.bitmaps)]
+        order = sorted(range(len(sets)), key=lambda i: (int(sets[i][0]), self.sizes[i]))
+        parts = [[i for i in order if sides[i] == side] for side in sorted(set(sides))] if sides else [order]
+        nodes = [_Node(part, self.bitmaps, self.sizes) for part in parts]
+        if len(nodes) == 2:
+            self._between(*nodes)
+        else:
+            self._within(nodes[0])
 
     def root(self, label: int) -> int:
         while self.parent[label] != label:
@@ -162,13 +167,17 @@ class SignatureTree:
     def _compare(self, i: int, j: int) -> None:
         a, b = self.root(self.labels[i]), self.root(self.labels[j])
         if a != b:
+            # Most pairs are ruled out by their bitmaps, which is far cheaper than comparing the sets.
+            most = (self.bitmaps[i] & self.bitmaps[j]).bit_count() + min(self.shared[i], self.shared[j])
+            if (100 + self.threshold) * most < self.threshold * (self.sizes[i] + self.sizes[j]):
+                return
             shared = len(np.intersect1d(self.sets[i], self.sets[j], assume_unique=True))
             if 100 * shared >= self.threshold * (len(self.sets[i]) + len(self.sets[j]) - shared):
                 self.parent[max(a, b)] = min(a, b)
 
 
 def _links(groups: DataFrame, texts: DataFrame, size: int, threshold: int) -> DataFrame:
-    """Pairs of components (a, b) that a link joins; ``groups`` has group, rep and label."""
+    """Pairs of components (a, b) that a link joins; ``groups`` has group, side, rep and label."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
         for batch in batches:
@@ -176,7 +185,7 @@ def _links(groups: DataFrame, texts: DataFrame, size: int, threshold: int) -> Da
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         labels = rows["label"].tolist()
-        tree = SignatureTree([np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]], labels, threshold)
+        tree = SignatureTree([np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]], labels, threshold, rows["side"].tolist())
         found = sorted({(x, tree.root(x)) for x in labels if tree.root(x) != x})
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
@@ -189,6 +198,24 @@ def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels.join(roots, "label", "left").select("rep", F.coalesce("root", "label").alias("label"))
 
 
+def _block_pairs(rows: DataFrame) -> DataFrame:
+    """(rep, label, group, side): the sets of each key in pairs of blocks.
+
+    The first blocks hold the largest component, whose sets need no comparison with each other.
+    Every other block meets all blocks.  Its own sets are compared where it meets block 0.
+    """
+    own = F.ceil(F.col("top.n") / CHUNK)
+    others = F.ceil((F.col("members") - F.col("top.n")) / CHUNK)
+    place = F.xxhash64("rep")
+    rows = rows.withColumn("own", own).withColumn("last", own + others - 1).withColumn(
+        "block", F.when(F.col("label") == F.col("top.label"), F.pmod(place, own)).otherwise(own + F.pmod(place, others)))
+    start = F.when(F.col("block") < F.col("own"), F.col("own")).otherwise(F.lit(0).cast("bigint"))
+    rows = rows.withColumn("met", F.explode(F.sequence(start, "last"))).filter("met != block")
+    low, high = F.least("block", "met"), F.greatest("block", "met")
+    return rows.select("rep", "label", F.struct("key", low.alias("low"), high.alias("high")).alias("group"),
+                       F.when(low == 0, 0).otherwise((F.col("block") == high).cast("int")).alias("side"))
+
+
 def similar_documents(docs: DataFrame, size: int = 4, threshold: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id): documents link when their sets overlap by ``threshold`` percent.
 
@@ -206,7 +233,7 @@ def similar_documents(docs: DataFrame, size: int = 4, threshold: int = 85) -> Da
 
     largest = memberships.groupBy("rep").agg(F.max(F.struct("members", "key")).alias("g")).select("rep", "g.*")
     chunk = F.pmod(F.xxhash64("rep"), F.ceil(F.col("members") / CHUNK))
-    first = largest.select("rep", F.col("rep").alias("label"), F.struct("key", chunk.alias("chunk")).alias("group")).checkpoint()
+    first = largest.select("rep", F.col("rep").alias("label"), F.struct("key", chunk.alias("chunk")).alias("group"), F.lit(0).alias("side")).checkpoint()
     labels = _relabel(labels, _links(first, texts, size, threshold).checkpoint()).checkpoint()
 
     rows = memberships.join(labels, "rep")
@@ -215,10 +242,7 @@ def similar_documents(docs: DataFrame, size: int = 4, threshold: int = 85) -> Da
                                         F.sum("who").alias("who"), F.sum("n").alias("members")).filter("kinds > 1")
     # Many keys hold the same sets; one of them is enough.
     split = split.groupBy("who", "members").agg(F.min("key").alias("key"), F.min_by("top", "key").alias("top"))
-    chunks = F.ceil(F.col("top.n") / CHUNK)
-    place = F.when(F.col("label") == F.col("top.label"), F.array(F.pmod(F.xxhash64("rep"), chunks))).otherwise(F.sequence(F.lit(0).cast("bigint"), chunks - 1))
-    rest = rows.drop("members").join(split, "key").select("rep", "label", "key", F.explode(place).alias("chunk"))
-    rest = rest.select("rep", "label", F.struct("key", "chunk").alias("group")).checkpoint()
+    rest = _block_pairs(rows.drop("members").join(split, "key")).checkpoint()
     labels = _relabel(labels, _links(rest, texts, size, threshold).checkpoint())
 
     classes = sets.join(labels, "rep", "left").select("set_id", F.coalesce("label", "rep").alias("component_id"))

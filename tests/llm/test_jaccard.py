@@ -44,6 +44,24 @@ def test_groups_match_all_pairs(spark, monkeypatch, chunk):
     assert len({g for _, _, g in expected}) < len(texts)
 
 
+def test_large_groups_of_unlike_documents_are_spread(spark, monkeypatch):
+    """Documents that share a long passage, but mostly too little to link."""
+    largest, links = [], jaccard._links
+
+    def counted(groups, *rest):
+        largest.append(max(r["count"] for r in groups.groupBy("group").count().collect()))
+        return links(groups, *rest)
+
+    monkeypatch.setattr(jaccard, "CHUNK", 20)
+    monkeypatch.setattr(jaccard, "_links", counted)
+    passage = [f"p{i}" for i in range(90)]
+    texts = [" ".join(passage + [f"own{i}x{k}" for k in range(30)]) for i in range(400)]
+    texts += [t + " end" for t in texts[::9]]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(tuple(r) for r in jaccard.similar_documents(df).collect()) == plain_groups(texts, 4, 85)
+    assert len(largest) == 2 and max(largest) <= 4 * jaccard.CHUNK
+
+
 def test_no_rows_and_columns_stay(spark):
     df = spark.createDataFrame([], "doc_id long, text string, label string")
     assert jaccard.similar_documents(df).count() == 0
