@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from reviewlens.operators import bootstrap as B
+from reviewlens.operators import matching
 from reviewlens.operators import ranking as RK
 from reviewlens.operators import stats as ST
 from reviewlens.operators.matching import match_on_score, propensity_scores
@@ -106,6 +107,23 @@ def test_matching_equals_brute_force(spark):
         assert gn == n and abs(gc - cost) < 1e-9, (case, cost, n, gc, gn)
 
 
+def test_matching_in_chunks_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(matching, "CHUNK", 5)
+    test_matching_equals_brute_force(spark)
+
+
+def test_matching_of_one_large_block(spark, monkeypatch):
+    """The smaller arm lies between two halves of the larger one, so that no row can be cut off."""
+    monkeypatch.setattr(matching, "CHUNK", 250_000, raising=False)
+    n = 200_000
+    df = spark.range(3 * n).select(
+        "id", ((F.col("id") >= n) & (F.col("id") < 2 * n)).cast("int").alias("treat"), (F.col("id") / (3 * n)).alias("score"))
+    row = match_on_score(df, "id", "treat", "score").agg(
+        F.count("*").alias("n"), F.countDistinct("control_id").alias("controls"), F.sum("gap").alias("gap")).first()
+    # Each half of the treated rows pairs with the n / 2 controls next to it, n / 2 places away.
+    assert (row.n, row.controls) == (n, n) and abs(row.gap - n * (n / 2) / (3 * n)) < 1e-3
+
+
 def test_propensity_matches_newton_optimum(spark, sf001):
     subjects = read_table(spark, sf001, "study_subjects")
     pdf = subjects.toPandas().sort_values("subject_id")
