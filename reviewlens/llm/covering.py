@@ -20,14 +20,11 @@ one result each.  Rows without an id are grouped too, but never name a group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewlens.llm.components import connect
 from reviewlens.sources.stages import ensure_checkpoint_dir
@@ -54,13 +51,11 @@ def fingerprint(text: str | None, size: int = 4, seed: int = 42) -> int:
 
 def fingerprints(docs: DataFrame, size: int = 4) -> DataFrame:
     """(doc_id, bits): the fingerprint of every whole text, as a signed long."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = np.fromiter((fingerprint(t, size) for t in batch["text"]), np.uint64, len(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "bits": found.view(np.int64)})
+    @F.pandas_udf("bigint")
+    def bits(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.fromiter((fingerprint(t, size) for t in texts), np.uint64, len(texts)).view(np.int64))
 
-    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("bits", T.LongType())])
-    return docs.select("doc_id", "text").mapInPandas(read, schema)
+    return docs.select("doc_id", bits("text").alias("bits"))
 
 
 def covering_masks(radius: int, bits: int = BITS) -> list[int]:

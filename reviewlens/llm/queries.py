@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import contamination, covering, jaccard, language, mixing, ppm, quality, repeats, secrets, simhash, tokens
+from reviewlens.llm import contamination, covering, jaccard, language, mixing, ppm, quality, ranked, repeats, secrets, simhash, tokens
 from reviewlens.llm.text import whole
 from reviewlens.sources.stages import ensure_checkpoint_dir
 from reviewlens.sources.tables import read_table
@@ -115,3 +115,9 @@ def close_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document: 64-bit fingerprints that differ in four bits at most."""
     groups = covering.near_duplicate_groups(read_table(spark, data_dir, "documents"), size=4, radius=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    index = ranked.build_index(read_table(spark, data_dir, "documents"))
+    return ranked.search(index, read_table(spark, data_dir, "benchmark"), k=10)
