@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import contamination, covering, jaccard, language, mixing, ppm, quality, ranked, repeats, secrets, simhash, tokens
+from reviewlens.llm import contamination, covering, jaccard, language, mixing, ppm, quality, ranked, repeats, secrets, simhash, tokens, whitening
 from reviewlens.llm.text import whole
 from reviewlens.sources.stages import ensure_checkpoint_dir
 from reviewlens.sources.tables import read_table
@@ -121,3 +121,8 @@ def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that rank highest for the words of each benchmark item."""
     index = ranked.build_index(read_table(spark, data_dir, "documents"))
     return ranked.search(index, read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen leading whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), components=16)
