@@ -36,6 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -49,23 +50,31 @@ QUERIES_AT_ONCE = 1_000
 #: Bytes to lower case, and all ASCII other than letters and digits to spaces.
 _FOLD = bytes(ord(" ") if b < 128 and not chr(b).isalnum() else b for b in range(256)).lower()
 
-_INDEX = "shard string, term string, df long, total long, docs binary, counts binary, last binary, most binary, shortest binary"
+_INDEX = "shard long, term string, df long, total long, docs binary, counts binary, last binary, most binary, shortest binary"
+_NAMES = [c.split()[0] for c in _INDEX.split(", ")]
+_KINDS = [pa.int64(), pa.string(), pa.int64(), pa.int64(), *[pa.binary()] * 5]
 
 
 def terms(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_FOLD).split()
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Unsigned integers in the smallest width that holds them all, named by the first byte."""
-    width = next(w for w in (1, 2, 4, 8) if int(values.max(initial=0)) < 1 << (8 * w))
-    return bytes([width]) + values.astype(f"<u{width}").tobytes()
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """Unsigned integers in the smallest width that holds them all."""
+    return values.astype(next(f"<u{w}" for w in (1, 2, 4, 8) if int(values.max(initial=0)) < 1 << (8 * w)))
 
 
-def _unpacked(data: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
-    width = data[0]
-    stop = (len(data) - 1) // width if stop is None else min(stop, (len(data) - 1) // width)
-    return np.frombuffer(data, f"<u{width}", stop - start, 1 + start * width).astype(np.int64)
+def _values(data: bytes, size: int, start: int = 0, stop: int | None = None) -> np.ndarray:
+    """Part of a list of ``size`` integers, whose width follows from the number of bytes."""
+    stop = size if stop is None else min(stop, size)
+    width = len(data) // size
+    return np.frombuffer(data, f"<u{width}", stop - start, start * width).astype(np.int64)
+
+
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """One binary value for each run of ``values``; ``starts`` also has the end of the last."""
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [
+        None, pa.py_buffer((starts * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
 
 
 class _Shard:
@@ -84,24 +93,27 @@ class _Shard:
         self.lengths.append(len(words))
         self.postings += len(found)
 
-    def rows(self) -> Iterator[tuple]:
-        shard, lengths = uuid.uuid4().hex, np.array(self.lengths)
-        ids = np.array([-1 if i is None else i for i in self.ids], dtype="<i8")
-        known = np.packbits([i is not None for i in self.ids])
-        yield shard, "", len(ids), int(lengths.sum()), ids.tobytes(), _packed(lengths), known.tobytes(), None, None
+    def tables(self) -> Iterator[pa.RecordBatch]:
+        """The row of the documents, then one row for each term."""
+        shard, lengths = uuid.uuid4().int >> 65, np.array(self.lengths)
+        ids = np.array([i or 0 for i in self.ids], dtype="<i8")
+        known = np.packbits([i is not None for i in self.ids]).tobytes()
+        yield pa.record_batch([pa.array([x], kind) for x, kind in zip(
+            (shard, "", len(ids), int(lengths.sum()), ids.tobytes(), _narrow(lengths).tobytes(), known, None, None), _KINDS)], _NAMES)
+
         term = np.concatenate(self.terms)
         order = np.argsort(term, kind="stable")
         docs = np.repeat(np.arange(len(ids)), [len(t) for t in self.terms])[order]
         counts = np.concatenate(self.counts)[order]
-        ends = np.cumsum(np.bincount(term, minlength=len(self.number))).tolist()
-        start = 0
-        for name, end in zip(self.number, ends):
-            own, tf = docs[start:end], counts[start:end]
-            heads = np.arange(0, end - start, BLOCK)
-            yield (shard, name.decode(), end - start, int(tf.sum()), _packed(own), _packed(tf),
-                   _packed(own[np.append(heads[1:], end - start) - 1]), _packed(np.maximum.reduceat(tf, heads)),
-                   _packed(np.minimum.reduceat(lengths[own], heads)))
-            start = end
+        starts = np.append(0, np.cumsum(np.bincount(term, minlength=len(self.number))))
+        sizes = np.diff(starts)
+        blocks = np.append(0, np.cumsum(-(-sizes // BLOCK)))
+        heads = np.repeat(starts[:-1], np.diff(blocks)) + BLOCK * (np.arange(blocks[-1]) - np.repeat(blocks[:-1], np.diff(blocks)))
+        yield pa.record_batch([
+            pa.array(np.full(len(sizes), shard)), pa.array(list(self.number), pa.binary()).cast(pa.string()),
+            pa.array(sizes), pa.array(np.add.reduceat(counts, starts[:-1])), _lists(_narrow(docs), starts), _lists(_narrow(counts), starts),
+            _lists(_narrow(docs[np.append(heads[1:], len(docs)) - 1]), blocks), _lists(_narrow(np.maximum.reduceat(counts, heads)), blocks),
+            _lists(_narrow(np.minimum.reduceat(lengths[docs], heads)), blocks)], _NAMES)
 
 
 def build_index(docs: DataFrame, folder: str | None = None) -> DataFrame:
@@ -109,49 +121,38 @@ def build_index(docs: DataFrame, folder: str | None = None) -> DataFrame:
     spark = docs.sparkSession
     folder = folder or f"{shared_root(spark)}/index-{uuid.uuid4().hex}"
 
-    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = _Shard()
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = terms(text)
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                words = terms(text.as_py())
                 if words:
-                    shard.add(None if doc_id is None else int(doc_id), words)
+                    shard.add(doc_id, words)
                 if len(shard.ids) >= SHARD_DOCS or shard.postings >= SHARD_POSTINGS:
-                    yield from _frames(shard)
+                    yield from shard.tables()
                     shard = _Shard()
         if shard.ids:
-            yield from _frames(shard)
+            yield from shard.tables()
 
-    # pandas would hold nullable longs as floats.
-    docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(index, _INDEX).write.parquet(folder)
+    docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(index, _INDEX).write.parquet(folder)
     return spark.read.schema(_INDEX).parquet(folder)
 
 
-def _frames(shard: _Shard, size: int = 20_000) -> Iterator[pd.DataFrame]:
-    names, rows = [c.split()[0] for c in _INDEX.split(", ")], []
-    for row in shard.rows():
-        rows.append(row)
-        if len(rows) == size:
-            yield pd.DataFrame(rows, columns=names)
-            rows = []
-    if rows:
-        yield pd.DataFrame(rows, columns=names)
-
-
 class Postings:
     """One term's list in one shard, with the parameters of its scores."""
 
     def __init__(self, row, scale: np.ndarray, mean: tuple[int, int]):
         self.weight, self.size, self.docs, self.counts, self.scale = row.weight, row.df, row.docs, row.counts, scale
-        self.last = _unpacked(row.last)
-        self.maxima = self.weight * _saturated(_unpacked(row.most), _length_scale(_unpacked(row.shortest), *mean))
+        blocks = -(-row.df // BLOCK)
+        self.last = _values(row.last, blocks)
+        self.maxima = self.weight * _saturated(_values(row.most, blocks), _length_scale(_values(row.shortest, blocks), *mean))
         self.bound = int(self.maxima.max())
         self.scores: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self.all: tuple[np.ndarray, np.ndarray] | None = None
 
     def _read(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        docs = _unpacked(self.docs, start, stop)
-        return docs, self.weight * _saturated(_unpacked(self.counts, start, stop), self.scale[docs])
+        docs = _values(self.docs, self.size, start, stop)
+        return docs, self.weight * _saturated(_values(self.counts, self.size, start, stop), self.scale[docs])
 
     def whole(self) -> tuple[np.ndarray, np.ndarray]:
         """Documents and scores of the whole list."""
@@ -252,7 +253,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         is_head = rows["term"] == ""
         head = rows[is_head].iloc[0]
         ids, known = np.frombuffer(head["docs"], "<i8"), np.unpackbits(np.frombuffer(head["last"], np.uint8)).astype(bool)
-        scale = _length_scale(_unpacked(head["counts"]), n_docs, n_terms)
+        scale = _length_scale(_values(head["counts"], len(ids)), n_docs, n_terms)
         lists: dict[str, list[Postings]] = {}
         for row in rows[~is_head].itertuples():
             postings = Postings(row, scale, (n_docs, n_terms))

@@ -62,8 +62,8 @@ def test_blocks_that_cannot_reach_the_threshold_stay_packed(monkeypatch):
     shard = ranked._Shard()
     for i in range(2000):
         shard.add(i, [b"common"] * (1 + (i % 500 == 3)) + [b"rare"] * 9 * (i % 500 == 3) + [b"other"] * 4)
-    head, *lists = (dict(zip(("shard", "term", "df", "total", "docs", "counts", "last", "most", "shortest"), r)) for r in shard.rows())
-    scale = ranked._length_scale(ranked._unpacked(head["counts"]), 2000, head["total"])
+    head, *lists = (row for table in shard.tables() for row in table.to_pylist())
+    scale = ranked._length_scale(ranked._values(head["counts"], 2000), 2000, head["total"])
     made = []
     for row in lists:
         if row["term"] in ("common", "rare"):
