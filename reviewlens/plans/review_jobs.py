@@ -21,20 +21,21 @@ from reviewlens.sources.stages import StageStore
 from reviewlens.sources.tables import SCHEMAS
 
 
-def _staged(spark: SparkSession, data_dir: str, job: str) -> ReviewStudy:
-    return ReviewStudy(spark, data_dir, StageStore.new_run(spark, job))
+def _staged(spark: SparkSession, data_dir: str, job: str, run: str | None = None) -> ReviewStudy:
+    """Stages of a run of their own, or of the run called ``run``, which a later start takes up again."""
+    return ReviewStudy(spark, data_dir, StageStore.named_run(spark, job, run) if run else StageStore.new_run(spark, job))
 
 
 # ---------------------------------------------------------------- enrichment chain
 
-def enrich_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_reviews(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Cleaned feed with UTC date parts, tokens, helpfulness and sentiment, written as Parquet."""
-    return _staged(spark, data_dir, "enrich_reviews").enriched_reviews
+    return _staged(spark, data_dir, "enrich_reviews", run).enriched_reviews
 
 
-def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_products(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Parsed products with tier, main category and sales rank; bad lines quarantined."""
-    study = _staged(spark, data_dir, "enrich_products")
+    study = _staged(spark, data_dir, "enrich_products", run)
     products = study.products
     study.rejects  # the quarantine table is written with the products
     return products
@@ -45,12 +46,12 @@ def product_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ReviewStudy(spark, data_dir).rejects
 
 
-def join_reviews_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staged(spark, data_dir, "join_reviews_products").joined
+def join_reviews_products(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    return _staged(spark, data_dir, "join_reviews_products", run).joined
 
 
-def filter_priced_categorized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staged(spark, data_dir, "filter_priced_categorized").filtered
+def filter_priced_categorized(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    return _staged(spark, data_dir, "filter_priced_categorized", run).filtered
 
 
 def review_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +69,30 @@ def flag_incentivized(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("review_id", "incentivized", "matched")
 
 
+#: Jobs of the enrichment run in their order, each with the study's table that it writes.
+ENRICHMENT_STAGES = {
+    "enrich_reviews": "enriched_reviews",
+    "enrich_products": "products",
+    "join_reviews_products": "joined",
+    "filter_priced_categorized": "filtered",
+    "review_bigrams": "bigrams",
+    "flag_incentivized": "flags",
+}
+
+
+def run_enrichment(study: ReviewStudy) -> DataFrame:
+    """All enrichment jobs, one stage table after the other: (stage, rows, written_by).
+
+    Give the study the store of a named run.  After a stop, a study with the same name goes on behind
+    the last finished table; ``written_by`` tells which start of the run wrote each one.
+    """
+    done = []
+    for stage, table in ENRICHMENT_STAGES.items():
+        rows = getattr(study, table).count()
+        done.append((stage, rows, study.store.written_by(table)))
+    return study.spark.createDataFrame(done, "stage string, rows bigint, written_by int")
+
+
 def review_word_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     df = ReviewStudy(spark, data_dir).tagged_filtered
     return (df.select("review_id", F.posexplode("tagged").alias("position", "t"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions import scalar as S
 from reviewlens.operators import text as X
 from reviewlens.operators.lookup import ArrayLookup
-from reviewlens.sources.product_lines import parse_product_lines
+from reviewlens.sources.product_lines import read_product_lines, split_product_lines
 from reviewlens.sources.stages import StageStore
 from reviewlens.sources.tables import read_table
 
@@ -73,9 +73,8 @@ def main_category(df: DataFrame, category_map: DataFrame, id_col: str = "asin")
     return found.withColumn("main_category", first).drop("_flat", "_main")
 
 
-def enrich_product_rows(lines: DataFrame, category_map: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed products (one per asin, earliest line wins) and the rejected lines."""
-    good, rejects = parse_product_lines(lines)
+def enrich_product_rows(good: DataFrame, category_map: DataFrame) -> DataFrame:
+    """Products of the parsed lines, one per asin; the first line in text order wins."""
     first_entry = F.get(F.map_entries("salesRank"), 0)
     fields = good.select(
         "asin", "line", "title", "price", "categories", "brand",
@@ -86,7 +85,7 @@ def enrich_product_rows(lines: DataFrame, category_map: DataFrame) -> tuple[Data
            .select("asin", "p.*"))
     one = one.withColumn("price_tier", S.price_tier("price"))
     one = main_category(one, category_map)
-    return one.select(*PRODUCT_COLUMNS), rejects
+    return one.select(*PRODUCT_COLUMNS)
 
 
 # ---------------------------------------------------------------- join, filter, flags
@@ -143,7 +142,9 @@ class ReviewStudy:
 
     @cached_property
     def _products(self) -> tuple[DataFrame, DataFrame]:
-        products, rejects = enrich_product_rows(self.table("product_lines"), self.table("category_map"))
+        parsed = self._stage("parsed_product_lines", read_product_lines(self.table("product_lines")))
+        good, rejects = split_product_lines(parsed)
+        products = enrich_product_rows(good, self.table("category_map"))
         if self.store:
             rejects = self.store.parquet("product_line_rejects", rejects)
         return self._stage("products", products), rejects
@@ -181,6 +182,14 @@ class ReviewStudy:
         tagged = add_bigrams(self.enriched_reviews, self.table("stop_words"), self.table("word_forms"))
         return join_review_products(tagged, keep_priced_categorized(self.products), ["tagged", "lemmas", "bigrams"])
 
+    @cached_property
+    def bigrams(self) -> DataFrame:
+        return self._stage("bigrams", self.tagged_filtered.select("review_id", "lemmas", "bigrams"))
+
+    @cached_property
+    def flags(self) -> DataFrame:
+        return self._stage("flags", add_flags(self.bigrams, self.table("disclosure_rules")).select("review_id", "incentivized", "matched"))
+
     @cached_property
     def scored(self) -> DataFrame:
         """Filtered reviews with the incentive flag and the rules that they match."""

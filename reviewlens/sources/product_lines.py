@@ -67,8 +67,8 @@ def product_record(line: str | None) -> str | None:
     })
 
 
-def parse_product_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw ``(file_name, line)`` rows into parsed records and rejected lines."""
+def read_product_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line, record): the record as JSON, null for lines that aren't one."""
     @F.pandas_udf("string")
     def records(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         with warnings.catch_warnings():
@@ -76,6 +76,10 @@ def parse_product_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             for batch in batches:
                 yield pd.Series([product_record(line) for line in batch], dtype=object)
 
-    parsed = lines.select("file_name", "line", records("line").alias("_json"))
-    good = parsed.filter(F.col("_json").isNotNull()).select("file_name", "line", F.from_json("_json", PRODUCT_SCHEMA).alias("_rec"))
-    return good.select("file_name", "line", "_rec.*"), parsed.filter(F.col("_json").isNull()).select("file_name", "line")
+    return lines.select("file_name", "line", records("line").alias("record"))
+
+
+def split_product_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed records and rejected lines of ``read_product_lines``."""
+    good = parsed.filter(F.col("record").isNotNull()).select("file_name", "line", F.from_json("record", PRODUCT_SCHEMA).alias("_rec"))
+    return good.select("file_name", "line", "_rec.*"), parsed.filter(F.col("record").isNull()).select("file_name", "line")

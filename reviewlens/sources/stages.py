@@ -1,23 +1,29 @@
 """Stage tables: the hand-over points between jobs.
 
-Each job run gets its own run folder under a shared root taken from the session
-(``spark.reviewlens.stageDir``, else ``spark.checkpoint.dir``).  A stage table is written once
-per run; running the same run again (for example after a stop) reads back every stage that
-was committed and recomputes only the rest.  Nothing is ever deleted: an interrupted write
-leaves an uncommitted folder that the next attempt writes beside, never over.
+Each job run has its own run folder under a shared root taken from the session
+(``spark.reviewlens.stageDir``, else ``spark.checkpoint.dir``).  A run may have a name.  A later
+start of the same name, for example after a stop, uses every finished stage table again and
+computes only the rest.
+
+A stage table is finished when it holds a commit marker, an empty file that is made after the
+table is written and whose name tells which start of the run wrote it.  Nothing is ever deleted:
+a table without a marker is left as it is, and the next start writes beside it, never over it.
 Reading a stage back also cuts the lineage, so a lost executor only recomputes from the
 last committed stage.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 ROOT_KEYS = ("spark.reviewlens.stageDir", "spark.checkpoint.dir")
+COMMITTED = "_committed-"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -75,17 +81,35 @@ class StageStore:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return cls(spark, f"{shared_root(spark)}/reviewlens-runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}")
 
+    @classmethod
+    def named_run(cls, spark: SparkSession, job: str, run: str) -> "StageStore":
+        """The run called ``run``, new or taken up again; one name stands for one set of inputs."""
+        if not re.fullmatch(r"\w[\w.-]*", run):
+            raise ValueError(f"not a run name: {run!r}")
+        return cls(spark, f"{shared_root(spark)}/reviewlens-runs/{job}/{run}")
+
+    @cached_property
+    def start(self) -> int:
+        """Which start of the run this is, from 1; the number is taken when the start first writes a stage."""
+        for number in count(1):
+            fs, path = _fs(self.spark, f"{self.run_dir}/_starts/{number}")
+            if fs.createNewFile(path):
+                return number
+
     def path(self, name: str) -> str:
         return f"{self.run_dir}/{name}"
 
-    def _committed(self, name: str) -> str | None:
+    def _committed(self, name: str) -> tuple[str, int] | None:
+        """Folder of the finished stage, and the start that wrote it."""
         base = self.path(name)
         for attempt in count():
             candidate = base if attempt == 0 else f"{base}.attempt{attempt}"
             if not path_exists(self.spark, candidate):
                 return None
-            if path_exists(self.spark, f"{candidate}/_SUCCESS"):
-                return candidate
+            fs, path = _fs(self.spark, f"{candidate}/{COMMITTED}*")
+            markers = fs.globStatus(path)
+            if markers:
+                return candidate, int(markers[0].getPath().getName()[len(COMMITTED):])
 
     def _free_slot(self, name: str) -> str:
         base = self.path(name)
@@ -98,14 +122,22 @@ class StageStore:
 
     def location(self, name: str) -> str | None:
         """Folder of the committed stage ``name``, or None if not yet written."""
-        return self._committed(name)
+        done = self._committed(name)
+        return done and done[0]
+
+    def written_by(self, name: str) -> int | None:
+        """The start of the run that finished stage ``name``."""
+        done = self._committed(name)
+        return done and done[1]
 
     def commit(self, name: str, write) -> str:
         """Run ``write(path)`` unless stage ``name`` is already committed; return its folder."""
-        done = self._committed(name)
+        done = self.location(name)
         if done is None:
-            done = self._free_slot(name)
+            done, start = self._free_slot(name), self.start
             write(done)
+            fs, marker = _fs(self.spark, f"{done}/{COMMITTED}{start}")
+            fs.createNewFile(marker)
         return done
 
     def parquet(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:

@@ -66,13 +66,10 @@ def committed_batches(spark: SparkSession, sink: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(sink)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(str(s.getPath().getName()) for s in fs.listStatus(path) if s.isDirectory())
-    chosen = {}
-    for name in names:
-        batch = name.split(".")[0]
-        if batch.startswith("batch_") and batch not in chosen and path_exists(spark, f"{sink}/{name}/_SUCCESS"):
-            chosen[batch] = f"{sink}/{name}"
-    return [chosen[b] for b in sorted(chosen)]
+    names = {s.getPath().getName().split(".")[0] for s in fs.listStatus(path) if s.isDirectory()}
+    store = StageStore(spark, sink)
+    found = [store.location(name) for name in sorted(names) if name.startswith("batch_")]
+    return [folder for folder in found if folder]
 
 
 def read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import scalar as S
 from reviewlens.plans.reviews import main_category
-from reviewlens.sources.product_lines import parse_product_lines
+from reviewlens.sources.product_lines import read_product_lines, split_product_lines
 
 
 def values(spark, data, schema, expr):
@@ -59,7 +59,7 @@ def test_product_lines_parse_and_reject(spark):
         ("f2", "{'title': 'no key'}"),
         ("f2", "{'asin': None, 'title': 'x'}"),
     ]
-    good, rejects = parse_product_lines(spark.createDataFrame(lines, "file_name string, line string"))
+    good, rejects = split_product_lines(read_product_lines(spark.createDataFrame(lines, "file_name string, line string")))
     got = {r.asin: r for r in good.collect()}
     assert set(got) == {"A1", "A2", "A3"}
     assert got["A1"].title == "Café" and got["A1"].price == 12.5 and got["A1"].salesRank == {"Toys": 7}
@@ -85,7 +85,7 @@ def test_product_lines_keep_strings_and_odd_fields(spark):
         "{'asin': 'A3', 'title': '" + long + "'}",
         "{'asin': 7}", "{'asin': 'A4'} {}", "[" * 5000,
     ]
-    good, rejects = parse_product_lines(spark.createDataFrame([("f", x) for x in lines], "file_name string, line string"))
+    good, rejects = split_product_lines(read_product_lines(spark.createDataFrame([("f", x) for x in lines], "file_name string, line string")))
     got = {r.asin: r for r in good.collect()}
     assert set(got) == {"A1", "A2", "A3"} and rejects.count() == 3
     assert (got["A1"].title, got["A1"].price, got["A1"].related) == ("Sizes: None, True, All", 9.99, None)
