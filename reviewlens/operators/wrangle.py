@@ -55,10 +55,11 @@ def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
 
 
-def recode_values(df: DataFrame, col: str, mapping: dict) -> DataFrame:
-    """Replace values found in ``mapping``; unmapped values stay."""
-    m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
-    return df.withColumn(col, F.coalesce(F.try_element_at(m, F.col(col)), F.col(col)))
+def recode_values(df: DataFrame, col: str, table: DataFrame) -> DataFrame:
+    """Replace values found in the first column of ``table`` (no value twice) by its second; others stay."""
+    old, new = table.columns
+    renamed = table.select(F.col(old).alias(col), F.col(new).alias("_recoded"))
+    return df.join(renamed, col, "left").withColumn(col, F.coalesce("_recoded", col)).drop("_recoded")
 
 
 def indicator_label(columns: list[str], labels: list[str], rest: str) -> Column:

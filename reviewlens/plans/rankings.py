@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from reviewlens.functions.scalar import normalize_name, parse_number, parse_percent, safe_ratio
 from reviewlens.operators import ranking as RK
 from reviewlens.operators import stats as ST
+from reviewlens.operators import wrangle as W
+from reviewlens.sources.stages import StageStore
 from reviewlens.sources.tables import read_table
 
 A_FIELDS = ["title", "rank_display", "country", "region", "url"]
@@ -22,6 +24,8 @@ B_FIELDS = ["name", "aliases", "rank", "location", "stats_number_students",
 # Detail-page blocks read for ranking A, by the class attribute of their element.
 DETAIL_CLASSES = {"inter_faculty": "inter faculty", "total_faculty": "total faculty",
                   "total_inter": "total inter", "total_student": "total student"}
+# Regions of countries that ranking A may not list.
+REGION_PATCHES = {"Luxembourg": "Europe", "Russian Federation": "Europe"}
 # Measures correlated across the matched rankings, in this order.
 MEASURES = ["rank_a", "rank_b", "faculty_per_student", "intl_share", "staff_per_student",
             "intl_share_b", "students"]
@@ -41,25 +45,28 @@ def ranking_entries(docs: DataFrame, source: str, fields: list[str]) -> DataFram
                    .select((F.col("_off") + F.col("i") + 1).cast("bigint").alias("position"), "e.*"))
 
 
-def element_content(html: F.Column, css_class: str, depth: int = 4) -> F.Column:
-    """What the first element with exactly this class attribute holds, up to its own end tag.
+def detail_number(html: str, css_class: str) -> F.Column:
+    """Text of the first 'number' element inside the first element of exactly this class, as a double.
 
-    Elements of the same tag may be nested in it, ``depth`` levels deep.
+    The page's tags are read in order from that element on.  Tags of its own kind are counted up and
+    down, so it ends at its own end tag however deep others are nested in it.  An element without a
+    number gives null; it never borrows one from elsewhere on the page.
     """
-    other = r"[^<]++|<(?!/?\1\b)"
-    content = f"(?:{other})*+"
-    for _ in range(depth):
-        content = rf"(?:{other}|<\1\b[^>]*+>{content}</\1\s*+>)*+"
-    return F.regexp_extract(html, rf'<(\w++)\b[^>]*?\sclass\s*=\s*"{css_class}"[^>]*+>({content})', 2)
-
+    start = rf'(?s)<(\w++)\b[^>]*?\sclass\s*=\s*"{css_class}"[^>]*+>(.*+)'
+    tags = F.regexp_extract_all(F.regexp_extract(html, start, 2), F.lit(r"<[^>]*+>[^<]*+"), 0)
 
-def detail_number(html: str, css_class: str) -> F.Column:
-    """Text of the first 'number' element inside the first element of this class, as a double.
+    def read(state: F.Column, tag: F.Column) -> F.Column:
+        over = (state["depth"] == 0) | state["text"].isNotNull()
+        ends = tag.startswith("</")
+        same = F.lower(F.regexp_extract(tag, r"^</?(\w*)", 1)) == state["tag"]
+        step = F.when(over | ~same, 0).when(ends, -1).otherwise(1)
+        number = ~over & tag.rlike(r'^<\w[^>]*?\sclass\s*=\s*"number"')
+        text = F.when(number, F.regexp_extract(tag, r">([^<]*)$", 1)).otherwise(state["text"])
+        return F.struct(state["tag"].alias("tag"), (state["depth"] + step).alias("depth"), text.alias("text"))
 
-    An element without a number gives null; it never borrows one from elsewhere on the page.
-    """
-    text = F.regexp_extract(element_content(F.col(html), css_class), r'\sclass\s*=\s*"number"[^>]*>([^<]*)', 1)
-    return F.when(text != "", F.regexp_replace(text, r"[,\s]", "").try_cast("double"))
+    first = F.struct(F.lower(F.regexp_extract(html, start, 1)).alias("tag"), F.lit(1).alias("depth"), F.lit(None).cast("string").alias("text"))
+    text = F.aggregate(tags, first, read, lambda state: state["text"])
+    return F.regexp_replace(text, r"[,\s]", "").try_cast("double")
 
 
 def entries_a(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +103,37 @@ def name_match(a: DataFrame, b: DataFrame) -> DataFrame:
         "norm_name", "position_a", "position_b", "name_a", "name_b", "rank_a", "rank_b")
 
 
+def university_aliases(a: DataFrame, b: DataFrame) -> DataFrame:
+    """(name, alias): ranking A's normalised names that B lacks but has with 'Univ' for 'University'."""
+    own = a.select(normalize_name("name").alias("name")).distinct()
+    other = b.select(normalize_name("name").alias("name")).distinct()
+    short = W.cohort_complement(own, other, "name").select("name", F.replace("name", F.lit("University"), F.lit("Univ")).alias("alias"))
+    return W.semi_join_keys(short, other.withColumnRenamed("name", "alias"), "alias").select("name", "alias")
+
+
+def directory(a: DataFrame, b: DataFrame, aliases: DataFrame, region_patches: DataFrame) -> DataFrame:
+    """Every school of either ranking, those of both in one row.
+
+    ``aliases`` (name, alias) renames schools of A before they are matched.  Schools that only B has
+    get the region that A gives their country, else that of ``region_patches`` (country, region).
+    """
+    named = a.select(F.col("position").alias("position_a"), F.col("name").alias("name_a"), F.col("rank").alias("rank_a"),
+                     F.col("country").alias("country_a"), F.col("region").alias("region_a"),
+                     normalize_name("name").alias("_own"), normalize_name("name").alias("_key"))
+    left = W.recode_values(named, "_key", aliases)
+    right = b.select(F.col("position").alias("position_b"), F.col("name").alias("name_b"), F.col("rank").alias("rank_b"),
+                     "location", normalize_name("name").alias("_key"))
+    in_both = F.col("position_a").isNotNull() & F.col("position_b").isNotNull()
+    merged = left.join(right, "_key", "full").select(
+        "*", F.coalesce("country_a", "location").alias("country"),
+        F.when(in_both, F.when(F.col("_own") == F.col("_key"), "name").otherwise("alias")).alias("matched_by"))
+    regions = a.filter("country IS NOT NULL AND region IS NOT NULL").groupBy("country").agg(F.min("region").alias("region"))
+    found = W.join_left_lookup(merged, regions, "country", region_patches)
+    region = F.when(F.col("position_a").isNotNull(), F.col("region_a")).otherwise(F.col("region"))
+    return found.select("position_a", "position_b", F.coalesce("name_a", "name_b").alias("name"), "country",
+                        region.alias("region"), "rank_a", "rank_b", "matched_by")
+
+
 def fuse(matched: DataFrame) -> DataFrame:
     """Mean of rescaled positions; ties in the fused rank are found on integer position sums."""
     pa = RK.ordinal(matched, [F.asc_nulls_last("rank_a"), F.asc("position_a"), F.asc("position_b")], "_pa")
@@ -122,6 +160,16 @@ def ranking_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_match(entries_a(spark, data_dir), entries_b(spark, data_dir))
 
 
+def school_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both rankings merged into one directory; also writes the countries that are left without a region."""
+    a, b = entries_a(spark, data_dir), entries_b(spark, data_dir)
+    patches = spark.createDataFrame(list(REGION_PATCHES.items()), "country string, region string")
+    store = StageStore.new_run(spark, "school_directory")
+    schools = store.parquet("schools", directory(a, b, university_aliases(a, b), patches))
+    store.parquet("countries_without_region", ST.value_counts(schools.filter("region IS NULL"), ["country"], "schools"))
+    return schools
+
+
 def fused_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuse(ranking_name_match(spark, data_dir))
 

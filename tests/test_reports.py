@@ -49,6 +49,13 @@ def test_detail_numbers_stay_inside_their_element(spark):
     assert [tuple(r) for r in got] == [(None, 4362.0, None), (None, None, None), (None, 4362.0, None)]
 
 
+def test_detail_numbers_below_any_number_of_elements(spark):
+    deep = lambda n, inner: f'<DIV id="x" class="total inter">{"<div>" * n}{inner}{"</div>" * n}</DIV><div class="number">7</div>'
+    pages = [(0, deep(60, '<div class="number">5</div>')), (1, deep(60, "")), (2, deep(0, "<span>1</span>"))]
+    df = spark.createDataFrame(pages, "id int, html string").select("id", detail_number("html", "total inter").alias("n"))
+    assert {r["id"]: r["n"] for r in df.collect()} == {0: 5.0, 1: None, 2: None}
+
+
 def test_a_word_of_two_modifier_kinds_keeps_one_kind_and_its_weight(spark):
     lexicon = spark.createDataFrame([("so", "negation", -0.7), ("so", "booster", 0.3), ("so", "valence", 1.5)],
                                     "token string, kind string, weight double")

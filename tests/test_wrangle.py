@@ -14,8 +14,9 @@ def test_cleaning_steps(spark):
     assert filled[3] == ("unknown", -1.0)
     cast = W.cast_columns(spark.createDataFrame([("12",), ("x",)], "v string"), {"v": "int"})
     assert [r.v for r in cast.collect()] == [12, None]
-    rec = W.recode_values(spark.createDataFrame([("a",), ("b",)], "v string"), "v", {"a": "A"})
-    assert [r.v for r in rec.collect()] == ["A", "b"]
+    rec = W.recode_values(spark.createDataFrame([("a",), ("b",)], "v string"), "v",
+                          spark.createDataFrame([("a", "A"), ("c", "C")], "old string, new string"))
+    assert sorted(r.v for r in rec.collect()) == ["A", "b"]
 
 
 def test_reshaping_steps(spark):
