@@ -58,6 +58,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
             spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """The rows, written as a table below the shared folder and read back.
+
+    Loops use it in place of ``checkpoint()``, which also cuts the lineage but keeps the planner's
+    estimate of the size; that estimate multiplies with every join and outgrows memory in a long loop.
+    """
+    folder = f"{shared_root(df.sparkSession)}/reviewlens-tables/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
