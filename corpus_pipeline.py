@@ -22,7 +22,7 @@ from reviewlens.sources.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that a ranking learned from all labelled ones rejects."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
-    model = quality.train(docs.select("doc_id", "text").join(labels, "doc_id"), cut_probability=0.3)
+    model = quality.train(docs, labels, cut_probability=0.3)
     return docs.filter(quality.quality_score(model) >= 0.3)
 
 

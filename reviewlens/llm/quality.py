@@ -7,8 +7,10 @@ to b is the logistic function of their score difference.  The cut is the quantil
 training scores at the share of bad documents, and scores are moved so that the cut lies at a
 stated probability.
 
-The model is fitted on a bounded sample: at most ``max_rows`` labelled documents, those with
-the smallest hashes, and ``PAIRS_EACH`` pairs for each of them.  Every document is then scored.
+The model is fitted on a bounded sample: the labelled documents with the ``max_rows`` smallest
+text hashes, and ``PAIRS_EACH`` pairs for each of them.  Equal texts are one text of the sample, which
+counts as often as it occurs.  Only hashes and descriptions are moved between tasks, no texts.
+Every document is then scored.
 
 Null and empty texts are described by zeros and are scored like any other.  With labels of one
 kind only there is nothing to prefer, and every document gets 1 (only good ones) or 0.
@@ -61,18 +63,20 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(z, -700, 700)))
 
 
-def fit(described: np.ndarray, good: np.ndarray, cut_probability: float = 0.5, penalty: float = 1e-3,
-        seed: int = 7) -> QualityModel:
-    """Fit by Newton steps on the pairs' logistic loss."""
+def fit(described: np.ndarray, good: np.ndarray, copies: np.ndarray | None = None, cut_probability: float = 0.5,
+        penalty: float = 1e-3, seed: int = 7) -> QualityModel:
+    """Fit by Newton steps on the pairs' logistic loss; row i stands for ``copies[i]`` equal ones."""
     width = described.shape[1]
     if good.all() or not good.any():
         cut = -np.inf if good.any() else np.inf
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), cut, cut_probability)
-    centre, scale = described.mean(axis=0), described.std(axis=0) + 1e-6
+    copies = np.ones(len(good)) if copies is None else copies.astype(float)
+    centre = np.average(described, axis=0, weights=copies)
+    scale = np.sqrt(np.average((described - centre) ** 2, axis=0, weights=copies)) + 1e-6
     x = (described - centre) / scale
     rng = np.random.default_rng(seed)
     n = PAIRS_EACH * len(x)
-    better, worse = rng.choice(np.flatnonzero(good), n), rng.choice(np.flatnonzero(~good), n)
+    better, worse = (rng.choice(np.flatnonzero(kind), n, p=copies[kind] / copies[kind].sum()) for kind in (good, ~good))
     pairs, weights = x[better] - x[worse], np.zeros(width)
     for _ in range(50):
         lost = 1 / (1 + np.exp(np.clip(pairs @ weights, -500, 500)))
@@ -82,23 +86,28 @@ def fit(described: np.ndarray, good: np.ndarray, cut_probability: float = 0.5, p
         weights += step
         if np.abs(step).max() < 1e-8:
             break
-    ranked = np.sort(x @ weights)
-    bad = int((~good).sum())
-    return QualityModel(centre, scale, weights, float(ranked[bad - 1:bad + 1].mean()), cut_probability)
-
-
-def train(labelled: DataFrame, cut_probability: float = 0.5, max_rows: int = MAX_ROWS) -> QualityModel:
-    """``labelled`` has text and good (boolean); rows without either label are left out."""
-    rows = labelled.filter(F.col("good").isNotNull()).select("text", "good", F.xxhash64("text", "good").alias("_draw"))
-    rows = rows.orderBy("_draw").limit(max_rows).repartition(F.col("_draw"))
-
-    def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"_draw": batch["_draw"], "good": batch["good"], "described": [describe(t) for t in batch["text"]]})
-
-    sample = rows.mapInPandas(described, "_draw long, good boolean, described array<double>").toPandas().sort_values("_draw")
+    scores = x @ weights
+    order = np.argsort(scores)
+    at = int(np.searchsorted(np.cumsum(copies[order]), copies[~good].sum() - 0.5))
+    return QualityModel(centre, scale, weights, float(scores[order[at:at + 2]].mean()), cut_probability)
+
+
+def train(docs: DataFrame, labels: DataFrame, cut_probability: float = 0.5, max_rows: int = MAX_ROWS) -> QualityModel:
+    """Fit on ``docs`` (doc_id, text) and their ``labels`` (doc_id, good); rows without either label are left out."""
+    known = labels.filter(F.col("good").isNotNull()).select("doc_id", "good")
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("_draw"))
+    lowest = hashed.select("doc_id", "_draw").join(known, "doc_id").select("_draw").distinct().orderBy("_draw").limit(max_rows)
+    last = lowest.agg(F.max("_draw")).first()[0]
+
+    @F.pandas_udf("array<double>")
+    def described(texts: pd.Series) -> pd.Series:
+        return pd.Series([describe(t) for t in texts])
+
+    chosen = hashed.filter(F.col("_draw") <= F.lit(last)).select("doc_id", "_draw", described("text").alias("described"))
+    sample = (chosen.join(known, "doc_id").groupBy("_draw", "good").agg(F.any_value("described").alias("described"), F.count("*").alias("n"))
+                    .toPandas().sort_values(["_draw", "good"]))
     values = np.array(sample["described"].tolist(), dtype=float).reshape(len(sample), len(describe(None)))
-    return fit(values, sample["good"].to_numpy(bool), cut_probability)
+    return fit(values, sample["good"].to_numpy(bool), sample["n"].to_numpy(), cut_probability)
 
 
 def quality_score(model: QualityModel, text: str = "text") -> Column:

@@ -74,7 +74,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
-    model = quality.train(docs.filter(_remainder(5) != 0).join(labels, "doc_id"), cut_probability=0.3)
+    model = quality.train(docs.filter(_remainder(5) != 0), labels, cut_probability=0.3)
     scored = docs.select("doc_id", (_remainder(5) == 0).alias("held_out"), quality.quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

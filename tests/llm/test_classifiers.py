@@ -46,9 +46,9 @@ def test_quality_ranks_held_out_documents(spark):
     good = [sentence(rng, rng.choice(list(SYLLABLES)), rng.randint(5, 300)) + "." for _ in range(150)]
     bad = [" | ".join(sentence(rng, "aa").split()) for _ in range(20)] + [f"{sentence(rng, 'bb', 1)} " * 80 for _ in range(20)]
     rows = [(t, True) for t in good] + [(t, False) for t in bad] + [(None, None)]
-    df = spark.createDataFrame(rows, "text string, good boolean")
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, good boolean").withColumn("_draw", F.lit(1))
     train, test = df.filter(F.crc32("text") % 3 != 0), df.filter(F.crc32("text") % 3 == 0)
-    model = quality.train(train, cut_probability=0.3)
+    model = quality.train(train.drop("good"), df, cut_probability=0.3)
     scored = test.select("good", quality.quality_score(model).alias("score")).collect()
     assert np.mean([(r.score >= 0.3) == r.good for r in scored]) > 0.97
     odd = spark.createDataFrame([(None,), ("",), ("x" * 500_000,)], "text string").select(quality.quality_score(model).alias("s")).collect()
@@ -57,5 +57,15 @@ def test_quality_ranks_held_out_documents(spark):
 
 @pytest.mark.parametrize("labels, expected", [([True], 1.0), ([False], 0.0), ([], 0.0)])
 def test_quality_with_one_kind_of_label(spark, labels, expected):
-    model = quality.train(spark.createDataFrame([("a b", x) for x in labels], "text string, good boolean"))
+    rows = spark.createDataFrame([(i, "a b", x) for i, x in enumerate(labels)], "doc_id long, text string, good boolean")
+    model = quality.train(rows, rows)
     assert spark.createDataFrame([("a",)], "text string").select(quality.quality_score(model)).first()[0] == pytest.approx(expected)
+
+
+def test_copies_of_one_text_do_not_fill_the_sample(spark):
+    rng = random.Random(9)
+    texts = ["copied text"] * 300 + [sentence(rng, "aa", 40) for _ in range(20)] + [f"{sentence(rng, 'bb', 1)} " * 80 for _ in range(20)]
+    rows = spark.createDataFrame([(i, t, i < 320) for i, t in enumerate(texts)], "doc_id long, text string, good boolean")
+    model = quality.train(rows, rows, max_rows=38)
+    scored = rows.select("good", quality.quality_score(model).alias("score")).collect()
+    assert all((r.score >= 0.5) == r.good for r in scored)
