@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.sources.stages import saved
+
 
 def connect(links: DataFrame) -> DataFrame:
     """(node, root): for every node of ``links`` (a, b), the smallest node reachable from it.
 
-    Each round passes the smallest known root along the links and then to the root's own root,
-    so the rounds grow with the logarithm of the longest path.  Every round is checkpointed.
+    Links are replaced until each component is a star around its smallest node.  Two steps take turns:
+    a node's larger neighbours move to its smallest neighbour, then its smaller ones do.  Every round
+    about halves the longest path, and is written as a table.
     """
-    both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).unionByName(
-        links.select(F.col("b").alias("node"), F.col("a").alias("other"))).distinct().checkpoint()
-    roots = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root")).checkpoint()
+    edges = saved(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
-        offered = both.join(roots.select(F.col("node").alias("other"), "root"), "other").groupBy("node").agg(F.min("root").alias("offer"))
-        near = roots.join(offered, "node").select("node", F.col("root").alias("was"), F.least("root", "offer").alias("root"))
-        jumps = roots.select(F.col("node").alias("root"), F.col("root").alias("jump"))
-        new = near.join(jumps, "root").select("node", "was", F.least("root", "jump").alias("root")).checkpoint()
-        if not new.filter(F.col("was") != F.col("root")).head(1):
-            return new.select("node", "root")
-        roots = new.select("node", "root")
+        parents = edges.select(F.col("a").alias("b"), F.lit(1).alias("above")).distinct()
+        links_left, nodes, chained = edges.join(parents, "b", "left").agg(F.count("*"), F.count_distinct("a"), F.count("above")).first()
+        if links_left == nodes and not chained:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+                edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("low"))
+        larger = both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
+        smaller = larger.join(lowest, "a").filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = saved(smaller.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct())

@@ -7,6 +7,7 @@ import pytest
 import xxhash
 
 from reviewlens.llm import covering, queries
+from reviewlens.llm.components import connect
 
 
 def plain_print(text, size=4):
@@ -91,3 +92,11 @@ def test_query_over_all_documents(spark, sf001):
     prints = [plain_print(texts[i]) for i in ids]
     assert [found[i]["fingerprint"] for i in ids] == [f"{p:016x}" for p in prints]
     assert [found[i]["component_id"] for i in ids] == [ids[g] for g in plain_groups(prints, 4)]
+
+
+def test_a_long_chain_is_one_component(spark):
+    """Many rounds: plans and their size estimates must not grow with them."""
+    ids = list(range(1500))
+    random.Random(1).shuffle(ids)
+    found = connect(spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long"))
+    assert [tuple(r) for r in found.groupBy("root").count().collect()] == [(0, 1500)]
