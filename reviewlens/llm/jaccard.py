@@ -40,7 +40,7 @@ _MIX = np.random.default_rng(23).integers(1, 1 << 63, (2, BANDS * ROWS), dtype=n
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 200_000:
             self.clear()
         found = self[word] = xxhash.xxh3_64_intdigest(word)
         return found

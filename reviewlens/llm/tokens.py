@@ -33,7 +33,9 @@ from reviewlens.llm.text import text_bytes, whole
 
 PART_BYTES = 32 << 20
 BLOCK_IDS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_BYTES = 64 << 20
+#: Bytes that Python takes for a word and its ids beside their characters.
+WORD_OVERHEAD = 200
 #: A space before white space, or at the end: there a text can't be cut into words on its own.
 _JOINED = re.compile(r" (?:\s|$)")
 
@@ -47,26 +49,38 @@ def _cuts_at_spaces(definition: str) -> bool:
 
 
 class _Ids(dict):
-    """Ids of words with the space before them, as bytes.
+    """Ids of the words met so far, each with the space before it, as bytes.
 
-    When it is full, its words become the older half, from which words still in use come back.
+    The new words of a text are encoded in one call and cut apart by their offsets.  When the words
+    held take more than ``CACHED_BYTES``, all are forgotten.
     """
 
     def __init__(self, definition: str, kind: str):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.tokenizer, self.kind, self.older = Tokenizer.from_str(definition), kind, {}
+        self.tokenizer, self.kind, self.held = Tokenizer.from_str(definition), kind, 0
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.kind).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.older = dict(self)
-            self.clear()
-        found = self[word] = self.older.get(word) or self.encode(" " + word)
-        return found
+    def of(self, words: list[str]) -> bytes:
+        new = [w for w in set(words) if w not in self]
+        if new:
+            if self.held > CACHED_BYTES:
+                self.clear()
+                self.held, new = 0, list(set(words))
+            self._learn(new)
+        return b"".join(map(self.__getitem__, words))
+
+    def _learn(self, words: list[str]) -> None:
+        coded = self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
+        starts = np.cumsum([0, *[len(w) + 1 for w in words]])
+        cuts = np.searchsorted(np.fromiter((at for at, _ in coded.offsets), np.int64, len(coded.offsets)), starts)
+        data, width = np.array(coded.ids, dtype=self.kind).tobytes(), np.dtype(self.kind).itemsize
+        edges = (cuts * width).tolist()
+        self.update(zip(words, (data[i:j] for i, j in zip(edges, edges[1:]))))
+        self.held += int(starts[-1]) + len(data) + WORD_OVERHEAD * len(words)
 
 
 @lru_cache(maxsize=1)
@@ -95,7 +109,7 @@ def tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
             for text in batch["text"]:
                 if cuts and not _JOINED.search(text):
                     first, *words = text.split(" ")
-                    coded.append(b"".join([known.encode(first), *map(known.__getitem__, words), end]))
+                    coded.append(known.encode(first) + known.of(words) + end)
                 else:
                     coded.append(known.encode(text) + end)
             yield pd.DataFrame({"part": part, "row": range(row, row + len(batch)), "doc_id": batch["doc_id"].astype("Int64"), "ids": coded})

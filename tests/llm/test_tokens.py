@@ -26,6 +26,18 @@ def test_lengths_are_best_and_limited():
     assert limited.max() == 4 and sum(2.0 ** -limited[limited > 0].astype(float)) == 1.0
 
 
+def test_words_learned_together_keep_their_ids(monkeypatch):
+    """Words of all kinds, cut apart by offsets, also when the words held are forgotten now and then."""
+    from pathlib import Path
+
+    monkeypatch.setattr(tokens, "CACHED_BYTES", 3000)
+    known = tokens._Ids(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(), "<u4")
+    words = ["the", "cat's", "12,5", "\U0001f600\U0001f601", "e\u0301", "é", "a\nb", "x\t\t", "日本語", "\x00", "<|endoftext|>", "...", "\xa0", "end\n"]
+    for shift in range(len(words)):
+        order = words[shift:] + words[:shift] + [f"w{shift}"] * 2
+        assert known.of(order) == b"".join(known.encode(" " + w) for w in order)
+
+
 def test_files_give_back_every_document(spark):
     from tokenizers import Tokenizer
 
