@@ -33,7 +33,7 @@ from reviewlens.llm.text import text_bytes, whole
 
 PART_BYTES = 32 << 20
 BLOCK_IDS = 1 << 20
-CACHED_BYTES = 64 << 20
+CACHED_BYTES = 160 << 20
 #: Bytes that Python takes for a word and its ids beside their characters.
 WORD_OVERHEAD = 200
 #: A space before white space, or at the end: there a text can't be cut into words on its own.
@@ -52,25 +52,29 @@ class _Ids(dict):
     """Ids of the words met so far, each with the space before it, as bytes.
 
     The new words of a text are encoded in one call and cut apart by their offsets.  When the words
-    held take more than ``CACHED_BYTES``, all are forgotten.
+    held take half of ``CACHED_BYTES``, they become the older half, from which words still in use come back.
     """
 
     def __init__(self, definition: str, kind: str):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.tokenizer, self.kind, self.held = Tokenizer.from_str(definition), kind, 0
+        self.tokenizer, self.kind, self.held, self.older = Tokenizer.from_str(definition), kind, 0, {}
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.kind).tobytes()
 
     def of(self, words: list[str]) -> bytes:
         new = [w for w in set(words) if w not in self]
-        if new:
-            if self.held > CACHED_BYTES:
-                self.clear()
-                self.held, new = 0, list(set(words))
-            self._learn(new)
+        if new and self.held > CACHED_BYTES // 2:
+            self.older = dict(self)
+            self.clear()
+            self.held, new = 0, list(set(words))
+        back = {w: self.older[w] for w in new if w in self.older}
+        self.update(back)
+        self.held += sum(len(w) + len(ids) + WORD_OVERHEAD for w, ids in back.items())
+        if len(back) < len(new):
+            self._learn([w for w in new if w not in back])
         return b"".join(map(self.__getitem__, words))
 
     def _learn(self, words: list[str]) -> None:
