@@ -1,94 +1,71 @@
-"""Lookups of array elements in small reference tables.
+"""Lookups of array elements in reference tables.
 
 Lexicons, stop lists, tag tables and rule lists are lookup tables.  A table of at most
-``MAX_INLINE_KEYS`` keys is inlined into the plan as a map literal, so every task resolves
-elements in place and nothing is shuffled.  A larger one is joined: explode with
-positions, a broadcast (size-checked) or shuffled join, and a regroup per row id.
+``MAX_HELD_KEYS`` keys travels with the plan as a hash table, so every row resolves its own
+elements at a cost that does not depend on the table's size, and nothing is shuffled.  A larger
+one is joined: explode with positions, a broadcast (size-checked) or shuffled join, and a
+regroup per row id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+MAX_HELD_KEYS = 50_000
 MAX_BROADCAST_KEYS = 2_000_000
-# Map lookups scan their keys, so only very small tables are inlined as map literals.
-MAX_INLINE_KEYS = 1_024
 
 
-def bounded_rows(df: DataFrame, max_rows: int):
+def bounded_rows(df: DataFrame, max_rows: int) -> list[Row] | None:
     """The rows of ``df`` if there are at most ``max_rows`` of them, else None."""
     rows = df.limit(max_rows + 1).collect()
     return None if len(rows) > max_rows else rows
 
 
-def _sql_value(v) -> str:
-    """A Spark SQL literal for a Python value; strings travel base64-encoded (no escaping)."""
-    import base64
-    import math
-    if v is None:
-        return "NULL"
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, int):
-        return f"CAST({v} AS BIGINT)"
-    if isinstance(v, float):
-        if math.isnan(v) or math.isinf(v):
-            return f"CAST('{v}' AS DOUBLE)"
-        return f"CAST({v!r} AS DOUBLE)"
-    text = base64.b64encode(str(v).encode("utf-8")).decode("ascii")
-    return f"CAST(unbase64('{text}') AS STRING)"
-
-
-def literal_map(rows, key: str, values: list[str]) -> Column:
-    """Map literal key -> struct(values) from collected rows (null keys skipped).
-
-    Built as one SQL expression so that a table of a thousand rows is one call, not
-    thousands; constant folding turns it into a literal.
-    """
-    rows = [r for r in rows if r[key] is not None]
-    if not rows:
-        return F.create_map().cast(
-            "map<string,struct<" + ",".join(f"{v}:string" for v in values) + ">>")
-    keys = ", ".join(_sql_value(r[key]) for r in rows)
-    structs = ", ".join(
-        "named_struct(" + ", ".join(f"'{v}', {_sql_value(r[v])}" for v in values) + ")" for r in rows)
-    return F.expr(f"map_from_arrays(array({keys}), array({structs}))")
+class HashTable:
+    """String key -> struct(values) as a constant array of small maps, each for the keys of some hash values."""
 
+    def __init__(self, rows: list[Row], schema: StructType, key: str, values: list[str]):
+        """``rows`` carry the key's Spark hash as ``_hash``."""
+        self.size = max(len(rows), 1)
+        slots: list[dict] = [{} for _ in range(self.size)]
+        for row in rows:
+            slots[row["_hash"] % self.size][row[key]] = {v: row[v] for v in values}
+        value_type = StructType([schema[v] for v in values])
+        self.slots = F.from_json(F.lit(json.dumps(slots)), ArrayType(MapType(StringType(), value_type)))
 
-def holds_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; only their number reaches the driver."""
-    return df.count() <= max_rows
+    def get(self, key: Column) -> Column:
+        return F.try_element_at(F.get(self.slots, F.pmod(F.hash(key), F.lit(self.size))), key)
 
 
 class ArrayLookup:
-    """Resolve each element of an array column against a key -> struct(values) table.
+    """Resolve each element of an array column against a string key -> struct(values) table.
 
-    The array is exploded with positions, joined to the table and regrouped per row id.
-    The table is broadcast when it holds at most ``max_broadcast`` keys (checked by
-    counting), so the large side is never shuffled for the join; when the input is already
-    hash-partitioned by the row id (as the de-duplicated review feed is) the regrouping and
-    the join back need no shuffle either.
+    A table of more than ``max_held`` keys is joined to the exploded array, which is then
+    regrouped per row id.  It is broadcast when it holds at most ``max_broadcast`` keys
+    (checked by counting), so the large side is never shuffled for the join; when the input is
+    already hash-partitioned by the row id the regrouping and the join back need no shuffle either.
     """
 
     def __init__(self, table: DataFrame, key: str, values: list[str],
-                 max_broadcast: int = MAX_BROADCAST_KEYS, max_inline: int = MAX_INLINE_KEYS):
+                 max_held: int = MAX_HELD_KEYS, max_broadcast: int = MAX_BROADCAST_KEYS):
         self.table = table.select(key, *values).dropna(subset=[key]).dropDuplicates([key])
         self.key = key
         self.values = values
-        rows = bounded_rows(self.table, max_inline)
-        self.map = literal_map(rows, key, values) if rows is not None else None
-        self.small = rows is not None or holds_at_most(self.table, max_broadcast)
+        rows = bounded_rows(self.table.withColumn("_hash", F.hash(key)), max_held)
+        self.held = HashTable(rows, self.table.schema, key, values) if rows is not None else None
+        self.broadcast = rows is None and self.table.count() <= max_broadcast
 
     def apply(self, df: DataFrame, id_col: str, array_col: str, out_col: str) -> DataFrame:
         """Add ``out_col``: for each element of ``array_col``, its struct of values or null."""
-        if self.map is not None:
-            # A tiny table is inlined: each row resolves its own elements, nothing moves.
-            m = self.map
-            return df.withColumn(out_col, F.transform(F.col(array_col), lambda t: F.try_element_at(m, t)))
+        if self.held is not None:
+            return df.withColumn(out_col, F.transform(F.col(array_col), self.held.get))
         exploded = df.select(id_col, F.posexplode(array_col).alias("_pos", "_k"))
         right = self.table.select(F.col(self.key).alias("_k"), F.struct(*self.values).alias("_v"))
-        if self.small:
+        if self.broadcast:
             right = F.broadcast(right)
         value_type = right.schema["_v"].dataType.simpleString()
         regrouped = (exploded.join(right, "_k", "left")

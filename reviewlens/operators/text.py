@@ -7,13 +7,13 @@ All work is per row on arrays with Spark's higher-order functions; the reference
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.scalar import col_of
-from pyspark.sql.window import Window
-
-from reviewlens.operators.lookup import ArrayLookup, bounded_rows, holds_at_most
+from reviewlens.operators.lookup import ArrayLookup
 
 # The four disclosure phrases of the quick phrase test (case and spacing exact).
 DISCLOSURE_PHRASES = ["unbiased review", "honest review", "in exchange for", "disclaimer"]
@@ -57,7 +57,7 @@ def tag_tokens(df: DataFrame, id_col: str, tokens_col: str, stop_words: DataFram
 
     Tokens are lower-cased, stop words dropped (order and repeats kept); a token's tag is
     its form's most frequent tag and its lemma that tag's lemma, else the token itself.
-    One explode and one join resolve stop words, tags and lemmas together.
+    One lookup resolves stop words, tags and lemmas together.
     """
     lookup = ArrayLookup(token_table(stop_words, word_forms), "form", ["stop", "tag", "lemma"])
     lowered = df.withColumn("_lower", F.transform(F.col(tokens_col), lambda t: F.lower(t)))
@@ -78,31 +78,16 @@ def adjacent_pairs(arr: str | Column) -> Column:
                       lambda x, y: F.struct(x.alias("first"), y.alias("second")))
 
 
-def flag_bigrams(df: DataFrame, id_col: str, bigrams_col: str, rules: DataFrame,
-                 max_inline_rules: int = 10_000) -> DataFrame:
-    """incentivized: some bigram equals an ordered rule; matched: the distinct rules hit, sorted.
-
-    A rule list within ``max_inline_rules`` is inlined and intersected with each review's
-    pairs by hashing (``array_intersect``); a longer list is joined instead.
-    """
+def flag_bigrams(df: DataFrame, id_col: str, bigrams_col: str, rules: DataFrame) -> DataFrame:
+    """incentivized: some bigram equals an ordered rule; matched: the distinct rules hit, sorted."""
     rule_keys = rules.select(F.concat_ws(" ", "first", "second").alias("rule")).distinct()
-    keyed = df.withColumn("_pairs", F.transform(F.col(bigrams_col),
-                                                lambda b: F.concat_ws(" ", b["first"], b["second"])))
-    rows = bounded_rows(rule_keys, max_inline_rules)
-    if rows is not None:
-        inline = F.array(*[F.lit(r["rule"]) for r in rows]).cast("array<string>")
-        matched = F.array_sort(F.array_distinct(F.array_intersect(F.col("_pairs"), inline)))
-        out = keyed.withColumn("matched", matched)
-    else:
-        lookup = ArrayLookup(rule_keys.withColumn("hit", F.lit(True)), "rule", ["hit"])
-        hits = lookup.apply(keyed, id_col, "_pairs", "_hits")
-        matched = F.array_sort(F.array_distinct(F.transform(
-            F.filter(F.arrays_zip(F.col("_pairs").alias("p"), F.col("_hits").alias("h")),
-                     lambda z: z["h"].isNotNull()), lambda z: z["p"])))
-        out = hits.withColumn("matched", matched).drop("_hits")
-    return (out.withColumn("matched", F.coalesce("matched", F.array().cast("array<string>")))
-               .withColumn("incentivized", F.size("matched") > 0)
-               .drop("_pairs"))
+    lookup = ArrayLookup(rule_keys.withColumn("name", F.col("rule")), "rule", ["name"])
+    pairs = F.transform(F.col(bigrams_col), lambda b: F.concat_ws(" ", b["first"], b["second"]))
+    found = lookup.apply(df.withColumn("_pairs", pairs), id_col, "_pairs", "_rules")
+    names = F.array_compact(F.transform("_rules", lambda r: r["name"]))
+    return (found.withColumn("matched", F.coalesce(F.array_sort(F.array_distinct(names)), F.array().cast("array<string>")))
+                 .withColumn("incentivized", F.size("matched") > 0)
+                 .drop("_pairs", "_rules"))
 
 
 def flag_phrases(text: str | Column, phrases: list[str] = DISCLOSURE_PHRASES) -> dict[str, Column]:
@@ -147,8 +132,38 @@ def _sign(x: Column) -> Column:
     return F.when(x > 0, F.lit(1.0)).when(x < 0, F.lit(-1.0)).otherwise(F.lit(0.0))
 
 
-def sentiment_scores(df: DataFrame, id_col: str, text_col: str, lexicon: DataFrame,
-                     prefix: str = "", max_broadcast_keys: int = 1_000_000) -> DataFrame:
+def sentiment_words(text: Column) -> Column:
+    """White-space separated words without the punctuation around them; words of nothing else stay whole."""
+    # Leading punctuation before a non-punctuation character, trailing after one.
+    stripped = F.regexp_replace(text, r"(?<![^\s])\p{P}+(?=[^\s\p{P}])|(?<=[^\s\p{P}])\p{P}+(?![^\s])", "")
+    return F.filter(F.split(F.trim(stripped), r"\s+"), lambda w: w != "")
+
+
+def _word_feeling(words: str, entries: str, mixed: str) -> Callable[[Column, Column], Column]:
+    """The valence of the word at a position, after capitals, degree words and negations up to three words before."""
+    def emphasis(i: Column, weight: Column) -> Column:
+        word = F.get(F.col(words), i)
+        return F.when(F.col(mixed) & _is_capital(word), _sign(weight) * CAPS_INCREMENT).otherwise(0.0)
+
+    def feeling(entry: Column, i: Column) -> Column:
+        valence = entry["valence"]
+        strength, negation = valence + emphasis(i, valence), F.lit(1.0)
+        for distance, decay in enumerate(DEGREE_DECAY, start=1):
+            near = F.get(F.col(entries), i - distance)
+            kind, weight = near["mod_kind"], near["mod_weight"]
+            degree = _sign(valence) * (weight + emphasis(i - distance, weight)) * decay
+            strength = strength + F.when(kind.isin("booster", "dampener"), degree).otherwise(0.0)
+            negation = negation * F.when(kind == "negation", weight).otherwise(1.0)
+        return F.when(F.coalesce(valence, F.lit(0.0)) == 0, F.lit(0.0)).otherwise(strength * negation)
+
+    return feeling
+
+
+def _is_capital(word: Column) -> Column:
+    return (F.lower(word) != word) & (F.upper(word) == word)
+
+
+def sentiment_scores(df: DataFrame, id_col: str, text_col: str, lexicon: DataFrame, prefix: str = "") -> DataFrame:
     """Add positive, negative and neutral shares and a compound score in [-1, 1].
 
     Words are whitespace-separated so emoticons and contractions survive; each is looked up
@@ -158,89 +173,42 @@ def sentiment_scores(df: DataFrame, id_col: str, text_col: str, lexicon: DataFra
     negation up to three words before flips and damps, the first contrast word halves what
     comes before it and strengthens what follows, and '!' or '?' marks add emphasis.
 
-    Plan: strip punctuation over the whole text, explode words with positions, join the
-    lexicon (broadcast when within its size bound), read the three preceding words and
-    whether a contrast word came earlier from one ``lag``/running window per text, and sum
-    per text.  Facts about the whole text (mixed capitals, any contrast) are settled in
-    that final aggregate, which carries both capital variants of every sum.  When ``df`` is
-    hash-partitioned by ``id_col`` (as the de-duplicated review feed is) the window and the
-    aggregate add no shuffle.
+    Every text is scored within its row: one lookup of its words, then one pass over them.
     """
-    entries = lexicon_entries(lexicon)
-    if holds_at_most(entries, max_broadcast_keys):
-        entries = F.broadcast(entries)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    # Leading punctuation before a non-punctuation character, trailing after one.
-    stripped = F.regexp_replace(text, r"(?<![^\s])\p{P}+(?=[^\s\p{P}])|(?<=[^\s\p{P}])\p{P}+(?![^\s])", "")
-    words = F.filter(F.split(F.trim(stripped), r"\s+"), lambda w: w != "")
-    w = F.col("_word")
-    exploded = (df.select(id_col, F.posexplode(words).alias("_pos", "_word"))
-                  .select(id_col, "_pos", F.lower(w).alias("token"),
-                          ((F.lower(w) != w) & (F.upper(w) == w)).alias("_caps")))
-    exploded = exploded.join(entries, "token", "left")
-    ordered = Window.partitionBy(id_col).orderBy("_pos")
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    is_contrast = F.coalesce(F.col("mod_kind") == "contrast", F.lit(False))
-    rows = exploded.select(
-        id_col, "_caps", F.coalesce("valence", F.lit(0.0)).alias("_b"), is_contrast.alias("_is_c"),
-        F.coalesce(F.max(is_contrast.cast("int")).over(earlier), F.lit(0)).alias("_after"),
-        F.first(F.when(is_contrast, F.col("mod_weight")), ignorenulls=True).over(earlier).alias("_cw"),
-        *[F.lag(c, j).over(ordered).alias(f"_{c}{j}") for j in (1, 2, 3) for c in ("mod_kind", "mod_weight", "_caps")])
-
-    zero, one = F.lit(0.0), F.lit(1.0)
-    b = F.col("_b")
-    sign_b = _sign(b)
-
-    def word_value(mixed_caps: bool) -> F.Column:
-        v = b + (F.when(F.col("_caps"), sign_b * CAPS_INCREMENT).otherwise(zero) if mixed_caps else zero)
-        negation = one
-        for j, decay in enumerate(DEGREE_DECAY, start=1):
-            kind, wt = F.col(f"_mod_kind{j}"), F.col(f"_mod_weight{j}")
-            scalar = wt * sign_b
-            if mixed_caps:
-                scalar = scalar + F.when(F.coalesce(F.col(f"__caps{j}"), F.lit(False)),
-                                         _sign(wt) * sign_b * CAPS_INCREMENT).otherwise(zero)
-            v = v + F.when(kind.isin("booster", "dampener"), scalar * decay).otherwise(zero)
-            negation = negation * F.when(kind == "negation", wt).otherwise(one)
-        after = F.when(F.col("_after") == 1, F.coalesce(F.col("_cw"), one)).otherwise(one)
-        return F.when(b == 0, zero).otherwise(v * negation * after)
-
-    rows = rows.select(id_col, "_caps", "_is_c", "_after", word_value(False).alias("_v0"), word_value(True).alias("_v1"))
-    before = F.col("_after") == 0
-    aggs = [F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_caps")).alias("_nc"),
-            F.max(F.col("_is_c").cast("int")).alias("_hasc")]
-    for c in ("0", "1"):
-        v = F.col(f"_v{c}")
-        for side, cond in (("b", before), ("a", ~before)):
-            aggs += [F.sum(F.when(cond, v).otherwise(zero)).alias(f"_t{side}{c}"),
-                     F.sum(F.when(cond & (v > 0), v).otherwise(zero)).alias(f"_p{side}{c}"),
-                     F.count_if(cond & (v > 0)).alias(f"_np{side}{c}"),
-                     F.sum(F.when(cond & (v < 0), v).otherwise(zero)).alias(f"_g{side}{c}"),
-                     F.count_if(cond & (v < 0)).alias(f"_ng{side}{c}")]
-        aggs.append(F.count_if(v == 0).alias(f"_z{c}"))
-    sums = rows.groupBy(id_col).agg(*aggs)
-
-    # One row per text: never broadcast; co-partitioned with ``df`` on the id.
-    out = df.join(sums.hint("shuffle_merge"), id_col, "left")
-    mixed = (F.col("_nc") > 0) & (F.col("_nc") < F.col("_n"))
-    pick = lambda name: F.coalesce(F.when(mixed, F.col(f"{name}1")).otherwise(F.col(f"{name}0")), F.lit(0)).cast("double")
-    f_b = F.when(F.col("_hasc") == 1, F.lit(BEFORE_CONTRAST)).otherwise(one)
-    total = f_b * pick("_tb") + pick("_ta")
-    pos_sum = f_b * pick("_pb") + pick("_npb") + pick("_pa") + pick("_npa")
-    neg_sum = f_b * pick("_gb") - pick("_ngb") + pick("_ga") - pick("_nga")
-    neu = pick("_z")
+    df = df.withColumn("_words", sentiment_words(text))
+    df = df.withColumn("_lowered", F.transform("_words", F.lower))
+    df = ArrayLookup(lexicon_entries(lexicon), "token", ["valence", "mod_kind", "mod_weight"]).apply(
+        df, id_col, "_lowered", "_entries")
+    capitals = F.size(F.filter("_words", _is_capital))
+    kinds = F.transform("_entries", lambda e: F.coalesce(e["mod_kind"], F.lit("")))
+    df = (df.withColumn("_mixed", (capitals > 0) & (capitals < F.size("_words")))
+            .withColumn("_turn", F.array_position(kinds, "contrast").cast("int") - 1))  # -1: no contrast word
+
+    feeling = _word_feeling("_words", "_entries", "_mixed")
+    turn = F.col("_turn")
+    turn_weight = F.coalesce(F.get(F.col("_entries"), turn)["mod_weight"], F.lit(1.0))
+    clause = lambda i: F.when(turn < 0, F.lit(1.0)).when(i > turn, turn_weight).otherwise(BEFORE_CONTRAST)
+    felt = F.transform("_entries", lambda e, i: feeling(e, i) * clause(i))
+    df = df.withColumn("_felt", F.filter(felt, lambda v: v != 0))
+
+    total_of = lambda part: F.aggregate("_felt", F.lit(0.0), lambda total, v: total + part(v))
     n_excl = F.least(F.size(F.split(text, "!")) - 1, F.lit(EXCLAMATION_MAX))
     n_q = F.size(F.split(text, r"\?")) - 1
     q_amp = F.when(n_q > 1, F.when(n_q <= QUESTION_MAX, n_q * QUESTION_INCREMENT).otherwise(QUESTION_CAP)).otherwise(0.0)
-    amp = n_excl * EXCLAMATION_INCREMENT + q_amp
-    s = total + _sign(total) * amp
-    compound = F.greatest(F.lit(-1.0), F.least(one, s / F.sqrt(s * s + COMPOUND_ALPHA)))
-    pos_adj = pos_sum + F.when(pos_sum > -neg_sum, amp).otherwise(zero)
-    neg_adj = neg_sum - F.when(pos_sum < -neg_sum, amp).otherwise(zero)
-    denom = pos_adj - neg_adj + neu
-    share = lambda part: F.when(denom > 0, part / denom).otherwise(zero)
-    return (out.withColumn(f"{prefix}positive_score", share(pos_adj))
-               .withColumn(f"{prefix}negative_score", share(zero - neg_adj))
-               .withColumn(f"{prefix}neutral_score", share(neu))
-               .withColumn(f"{prefix}compound_score", compound)
-               .drop(*sums.columns[1:]))
+    df = df.withColumns({
+        "_total": total_of(lambda v: v),
+        "_pos": total_of(lambda v: F.when(v > 0, v + 1).otherwise(0.0)),
+        "_neg": total_of(lambda v: F.when(v < 0, 1 - v).otherwise(0.0)),
+        "_neu": F.size("_words") - F.size("_felt"),
+        "_amp": n_excl * EXCLAMATION_INCREMENT + q_amp})
+    pos, neg, amp = F.col("_pos"), F.col("_neg"), F.col("_amp")
+    df = df.withColumns({"_s": F.col("_total") + _sign(F.col("_total")) * amp,
+                         "_pos": pos + F.when(pos > neg, amp).otherwise(0.0),
+                         "_neg": neg + F.when(neg > pos, amp).otherwise(0.0)})
+    s, whole = F.col("_s"), F.col("_pos") + F.col("_neg") + F.col("_neu")
+    share = lambda part: F.when(whole > 0, F.col(part) / whole).otherwise(0.0)
+    return df.withColumns({
+        f"{prefix}positive_score": share("_pos"), f"{prefix}negative_score": share("_neg"), f"{prefix}neutral_score": share("_neu"),
+        f"{prefix}compound_score": F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s / F.sqrt(s * s + COMPOUND_ALPHA)))}
+    ).drop("_words", "_lowered", "_entries", "_mixed", "_turn", "_felt", "_total", "_pos", "_neg", "_neu", "_amp", "_s")

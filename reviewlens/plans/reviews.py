@@ -57,8 +57,7 @@ def add_review_features(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def enrich_review_rows(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Cleaned and enriched reviews (the de-duplication's partitioning by review_id serves
-    the per-review token work that follows)."""
+    """Cleaned and enriched reviews."""
     return add_review_features(clean_reviews(raw), lexicon).select(*ENRICHED_REVIEW_COLUMNS)
 
 
@@ -90,8 +89,8 @@ def enrich_product_rows(good: DataFrame, category_map: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- join, filter, flags
 
-def join_review_products(reviews: DataFrame, products: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    return reviews.join(products, "asin", "inner").select(*JOINED_COLUMNS, *(extra or []))
+def join_review_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    return reviews.join(products, "asin", "inner").select(*JOINED_COLUMNS)
 
 
 def keep_priced_categorized(joined: DataFrame) -> DataFrame:
@@ -165,8 +164,9 @@ class ReviewStudy:
     def filtered(self) -> DataFrame:
         if self.store:
             return self._stage("filtered", keep_priced_categorized(self.joined))
-        # Without stages, filter the products before the join so the predicate prunes early.
-        return join_review_products(self.enriched_reviews, keep_priced_categorized(self.products))
+        # Without stages, reviews of other products go first, and the texts that stay are worked on after the join.
+        kept = clean_reviews(self.raw_reviews).join(keep_priced_categorized(self.products), "asin")
+        return add_review_features(kept, self.table("word_lexicon")).select(*JOINED_COLUMNS)
 
     def with_flags(self, df: DataFrame) -> DataFrame:
         return add_flags(add_bigrams(df, self.table("stop_words"), self.table("word_forms")),
@@ -175,12 +175,7 @@ class ReviewStudy:
     @cached_property
     def tagged_filtered(self) -> DataFrame:
         """Filtered reviews with tagged tokens, lemmas and bigrams (no flags)."""
-        if self.store:
-            return add_bigrams(self.filtered, self.table("stop_words"), self.table("word_forms"))
-        # Token work runs before the product join, while the cleaned feed is still
-        # hash-partitioned by review_id: the per-token lookups then shuffle nothing.
-        tagged = add_bigrams(self.enriched_reviews, self.table("stop_words"), self.table("word_forms"))
-        return join_review_products(tagged, keep_priced_categorized(self.products), ["tagged", "lemmas", "bigrams"])
+        return add_bigrams(self.filtered, self.table("stop_words"), self.table("word_forms"))
 
     @cached_property
     def bigrams(self) -> DataFrame:
@@ -193,12 +188,7 @@ class ReviewStudy:
     @cached_property
     def scored(self) -> DataFrame:
         """Filtered reviews with the incentive flag and the rules that they match."""
-        if self.store:
-            df = self.with_flags(self.filtered)
-        else:
-            flagged = self.with_flags(self.enriched_reviews)
-            df = join_review_products(flagged, keep_priced_categorized(self.products),
-                                      ["matched", "incentivized"])
+        df = self.with_flags(self.filtered)
         if self.store:
             df = self.store.parquet("scored", df)
             self.store.parquet("bigrams", df.select("review_id", "lemmas", "bigrams"))

@@ -66,7 +66,7 @@ def test_every_lookup_path_finds_the_same(spark):
     table = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2), (None, 3)], "k string, v long")
     df = spark.createDataFrame([(1, ["a", "x", "b", "a"]), (2, []), (3, None)], "id long, words array<string>")
     found = []
-    for limits in ({}, {"max_inline": 0}, {"max_inline": 0, "max_broadcast": 0}):
+    for limits in ({}, {"max_held": 0}, {"max_held": 0, "max_broadcast": 0}):
         out = ArrayLookup(table, "k", ["v"], **limits).apply(df, "id", "words", "found")
         found.append([r[0] for r in out.orderBy("id").select(F.transform("found", lambda x: x["v"])).collect()])
     assert found == [[[1, None, 2, 1], [], None]] * 3
