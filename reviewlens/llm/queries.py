@@ -18,9 +18,8 @@ SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts per pattern, and the positions of all spans."""
     ensure_checkpoint_dir(spark)
-    scanned = secrets.scan(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text").checkpoint()
-    model = secrets.train(secrets.labelled_samples(scanned))
-    found = secrets.find_secrets(scanned, model)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(secrets.scan(docs), secrets.train(secrets.labelled_samples(docs)))
 
     def count(kind: int):
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint")

@@ -3,13 +3,16 @@
 Three kinds come from patterns: ``assign`` (a value given to a password, token, key or the
 like), ``access`` (cloud access keys) and ``hex`` (long lower-case hexadecimal runs).
 
-The fourth, ``random``, comes from two character Markov models, one of random strings and one
-of ordinary identifiers.  A run of 20 or more key characters is a secret when the logarithm of
-the ratio of its likelihoods reaches a threshold.  Both models are trained from labelled
-samples; their counts are a table of character pairs, at most 67 x 67, whatever the corpus.
+The fourth, ``random``, comes from character Markov models of random strings and of ordinary
+identifiers.  A run of 20 or more key characters is a secret when the logarithm of
+the ratio of its likelihoods reaches a threshold.  The models are trained from labelled
+samples that don't depend on the patterns: strings drawn from the usual key alphabets, against
+UUIDs and identifiers in which the corpus's own words are joined.  Their counts are a table of
+character pairs, at most 67 x 67 for each kind of sample, whatever the corpus.
 
 All steps are Spark SQL expressions within a row.  Positions are code points, ends exclusive.
-Null texts count as empty and have no secrets; repeated rows are judged one by one.
+Null texts count as empty and have no secrets; repeated rows are judged one by one, and texts of
+any length are searched whole.  Input columns called ``base``, ``candidates`` or ``spans`` are replaced.
 """
 
 from __future__ import annotations
@@ -17,10 +20,10 @@ from __future__ import annotations
 import json
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.text import whole
+from reviewlens.llm.text import once, whole
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -29,7 +32,12 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ["assign", "access", "hex", "random"]
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _SIDE = len(ALPHABET) + 1
-FALL_BACK = 10.0
+FALL_BACK = 500.0
+PAIRS_PER_KIND = 100_000.0
+MADE = 5_000  # strings drawn for each key alphabet, and UUIDs
+KEY_ALPHABETS = {"base64": ALPHABET[:64], "letters and digits": ALPHABET[:62],
+                 "capitals and digits": ALPHABET[:26] + ALPHABET[52:62], "small letters and digits": ALPHABET[26:62]}
+PLAIN_WORD = r"(?<![a-z0-9+/=])[a-z]{2,20}(?![a-z0-9+/=])"
 
 
 def matches(text: Column, pattern: str, kind: int, value_group: int = 0) -> Column:
@@ -60,11 +68,34 @@ def scan(docs: DataFrame) -> DataFrame:
     return rows.withColumn("candidates", free)
 
 
-def labelled_samples(scanned: DataFrame) -> DataFrame:
-    """(value, secret): values found by the patterns, and long words without a digit."""
-    secrets = scanned.select(F.explode("base").alias("s")).select("s.value", F.lit(True).alias("secret"))
-    ordinary = scanned.select(F.explode("candidates").alias("s")).select("s.value", F.lit(False).alias("secret"))
-    return secrets.unionByName(ordinary.filter(~F.col("value").rlike("[0-9]")))
+def random_strings(spark: SparkSession, number: int = MADE, length: int = 40) -> DataFrame:
+    """(kind, value): repeatable strings of characters drawn evenly from each key alphabet."""
+    def drawn(kind: str, letters: str) -> Column:
+        letter = lambda i: F.substr(F.lit(letters), F.pmod(F.xxhash64("id", i, F.lit(kind)), F.lit(len(letters))).cast("int") + 1, F.lit(1))
+        value = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(length)), letter), "")
+        return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+
+    return spark.range(number).select(F.inline(F.array(*[drawn(k, letters) for k, letters in KEY_ALPHABETS.items()])))
+
+
+def ordinary_strings(docs: DataFrame, number: int = MADE) -> DataFrame:
+    """(kind, value): each word of the texts in the usual forms of identifiers, and UUIDs."""
+    found = F.array_distinct(F.regexp_extract_all(F.lower(whole("text")), F.lit(PLAIN_WORD), 0))
+    w, title, capitals = F.col("w"), F.initcap("w"), F.upper("w")
+    forms = {"joined": F.concat_ws("_", w, w), "title": F.concat(w, title, title), "capitals": F.concat_ws("_", capitals, capitals),
+             "path": F.concat_ws("/", w, w), "numbered": F.concat_ws("-", w, w, F.pmod(F.hash("w"), F.lit(10_000)).cast("string"))}
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in forms.items()])
+    identifiers = docs.select(F.explode(found).alias("w")).distinct().select(F.inline(kinds))
+    digits = F.md5(F.col("id").cast("string"))
+    parts = [F.substring(digits, start, n) for start, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    uuids = docs.sparkSession.range(number).select(F.lit("uuid").alias("kind"), F.concat_ws("-", *parts).alias("value"))
+    return identifiers.unionByName(uuids)
+
+
+def labelled_samples(docs: DataFrame) -> DataFrame:
+    """(kind, value, secret) for training, with the words of all texts of ``docs``."""
+    return (random_strings(docs.sparkSession).withColumn("secret", F.lit(True))
+            .unionByName(ordinary_strings(docs).withColumn("secret", F.lit(False))))
 
 
 def _codes(value: Column) -> Column:
@@ -78,34 +109,36 @@ def _pairs(value: Column) -> Column:
     return F.slice(joined, F.lit(1), F.greatest(F.size(codes) - 1, F.lit(0)))
 
 
-def train(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratio of every character pair, secret against ordinary.
+def train(samples: DataFrame) -> dict[bool, list[list[float]]]:
+    """One Markov model for each kind of sample, by label: the log-chance of every character pair.
 
-    Rare first characters fall back on how common the second one is.  Each sample value counts
-    once, however often it occurs.  Without samples all ratios are 0.
+    Rare first characters fall back on how common the second one is.  Both labels must occur.
     """
-    pairs = (samples.filter(F.length("value") > 1).distinct()
-                    .select("secret", F.explode(_pairs(F.col("value"))).alias("pair")))
-    counts = {True: np.zeros((_SIDE, _SIDE)), False: np.zeros((_SIDE, _SIDE))}
-    for r in pairs.groupBy("secret", "pair").agg(F.count("*").alias("n")).collect():
-        counts[r["secret"]][divmod(r["pair"], _SIDE)] = r["n"]
-
-    def chances(n: np.ndarray) -> np.ndarray:
-        second = (n.sum(axis=0) + 1) / (n.sum() + _SIDE)
-        return (n + FALL_BACK * second) / (n.sum(axis=1, keepdims=True) + FALL_BACK)
+    pairs = samples.select("secret", "kind", F.explode(_pairs(F.col("value"))).alias("pair"))
+    counts: dict[tuple[bool, str], np.ndarray] = {}
+    for r in pairs.groupBy("secret", "kind", "pair").agg(F.count("*").alias("n")).collect():
+        counts.setdefault((r["secret"], r["kind"]), np.zeros((_SIDE, _SIDE)))[divmod(r["pair"], _SIDE)] = r["n"]
+    models: dict[bool, list[list[float]]] = {True: [], False: []}
+    for (secret, _), n in sorted(counts.items()):
+        n = n * PAIRS_PER_KIND / n.sum()
+        second = 0.5 * n.sum(axis=0) / n.sum() + 0.5 / _SIDE
+        models[secret].append(np.log((n + FALL_BACK * second) / (n.sum(axis=1, keepdims=True) + FALL_BACK)).ravel().tolist())
+    return models
 
-    return np.log(chances(counts[True]) / chances(counts[False])).ravel().tolist()
 
+def random_score(value: Column, models: dict[bool, list[list[float]]]) -> Column:
+    """Log-likelihood ratio of the best model of each label: above 0 a string is more like a random one."""
+    def likelihood(pairs: Column, label: bool) -> Column:
+        tables = F.from_json(F.lit(json.dumps(models[label])), "array<array<double>>")
+        return F.array_max(F.transform(tables, lambda chances: F.aggregate(
+            pairs, F.lit(0.0), lambda total, p: total + F.get(chances, p))))
 
-def random_score(value: Column, model: list[float]) -> Column:
-    """Log-likelihood ratio of a string: above 0 it is more like a random string."""
-    weights = F.from_json(F.lit(json.dumps(model)), "array<double>")
-    return F.aggregate(_pairs(value), F.lit(0.0), lambda total, p: total + F.get(weights, p))
+    return once(_pairs(value), lambda pairs: likelihood(pairs, True) - likelihood(pairs, False))
 
 
-def find_secrets(scanned: DataFrame, model: list[float], threshold: float = 10.0) -> DataFrame:
+def find_secrets(scanned: DataFrame, models: dict[bool, list[list[float]]], threshold: float = 6.0) -> DataFrame:
     """Adds ``spans``: all secrets as (start, kind, end, value), by start, then kind."""
-    found = F.filter("candidates", lambda c: random_score(c["value"], model) >= threshold)
+    found = F.filter("candidates", lambda c: random_score(c["value"], models) >= threshold)
     return scanned.withColumn("spans", F.sort_array(F.concat("base", found)))
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,14 +42,35 @@ def test_secret_patterns_and_random_strings(spark):
              "token=token=abcdef1 apikey:" + "9" * 40] + [f"say {long_word()} password={key(24)} and {long_word()}" for _ in range(60)]
     hidden = key(32)
     texts.append(f"plain words {hidden} and {long_word()}")
-    scanned = secrets.scan(docs(spark, texts))
-    rows = secrets.find_secrets(scanned, secrets.train(secrets.labelled_samples(scanned))).orderBy("doc_id").collect()
+    table = docs(spark, texts)
+    rows = secrets.find_secrets(secrets.scan(table), secrets.train(secrets.labelled_samples(table))).orderBy("doc_id").collect()
     for text, row in zip(texts, rows):
         assert sorted((s["start"], s["kind"], s["end"]) for s in row["base"]) == sorted(plain_spans(text))
         added = [text[s["start"]:s["end"]] for s in row["spans"] if s["kind"] == 3]
         assert added == ([hidden] if text and hidden in text else [])
-    empty = secrets.scan(docs(spark, [None]).filter("false"))
-    assert secrets.find_secrets(empty, secrets.train(secrets.labelled_samples(empty))).count() == 0
+    empty = docs(spark, [None]).filter("false")
+    assert secrets.find_secrets(secrets.scan(empty), secrets.train(secrets.labelled_samples(empty))).count() == 0
+
+
+def test_unseen_keys_are_told_from_uuids_and_identifiers(spark, sf001):
+    # All keys and identifiers below are made up for this test.
+    rng = random.Random(8)
+    corpus = spark.read.parquet(f"{sf001}/documents.parquet")
+    model = secrets.train(secrets.labelled_samples(corpus))
+    letters = secrets.ALPHABET
+    keys = ["q7Zk0VhT2mXw9LrB4nYc8Ds1"] + ["".join(rng.choice(a) for _ in range(rng.randint(20, 48)))
+                                           for a in (letters[:62], letters[:64], letters[:26] + letters[52:62]) for _ in range(200)]
+    parts = "customer order invoice shipping address report summary handler factory config number index table module".split()
+    pick = lambda: [rng.choice(parts) for _ in range(rng.randint(4, 6))]
+    plain = [str(uuid.UUID(int=rng.getrandbits(128))) for _ in range(200)]
+    for _ in range(100):
+        plain += ["_".join(pick()), "".join(p.title() for p in pick()), "_".join(pick()).upper(), "/".join(pick()),
+                  "-".join(pick()) + f"-{rng.randint(0, 9999)}", str(rng.getrandbits(90))]
+    samples = spark.createDataFrame([(v, True) for v in keys] + [(v, False) for v in plain], "value string, secret boolean")
+    flagged = samples.filter(secrets.random_score(F.col("value"), model) >= 6).collect()
+    right = sum(r.secret for r in flagged)
+    assert right / len(keys) >= 0.95 and right / len(flagged) >= 0.98
+    assert keys[0] in {r.value for r in flagged}
 
 
 def test_leaked_items_match_plain_containment(spark):
