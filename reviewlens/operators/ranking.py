@@ -62,8 +62,8 @@ def running_sum(df: DataFrame, partition: list[str], order: list[Column], value:
     per partition group.
 
     Rows are range-partitioned on (partition, order) and tagged with their Spark partition
-    and row; each Spark partition sums locally, and a small table of per-(partition group,
-    Spark partition) totals supplies the offsets.  With ``min_out`` it also returns the
+    and row; each Spark partition sums locally.  Only groups that reach over a border between Spark
+    partitions need offsets, and there are fewer of them than borders.  With ``min_out`` it also returns the
     running minimum of the sum over all earlier rows of the group (0 before the first row).
     """
     tagged = (df.repartitionByRange(*[F.col(p) for p in partition], *order)
@@ -81,8 +81,14 @@ def running_sum(df: DataFrame, partition: list[str], order: list[Column], value:
     if min_out:
         parts = parts.withColumn("_gmin_prev", F.least(F.lit(0), F.coalesce(
             F.min(F.col("_off") + F.col("_lmin")).over(part_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    keep = [*partition, "_part", "_off"] + (["_gmin_prev"] if min_out else [])
-    joined = tagged.join(F.broadcast(parts.select(*keep)), [*partition, "_part"])
+    parts = parts.withColumn("_reach", F.count(F.lit(1)).over(Window.partitionBy(*partition))).filter("_reach > 1")
+    offsets = parts.select(F.col("_part").alias("_at"), *[F.col(p).alias(f"_of_{p}") for p in partition],
+                           "_off", *(["_gmin_prev"] if min_out else []))
+    same = F.col("_part") == F.col("_at")
+    for p in partition:
+        same = same & F.col(p).eqNullSafe(F.col(f"_of_{p}"))
+    joined = tagged.join(F.broadcast(offsets), same, "left").drop("_at", *[f"_of_{p}" for p in partition])
+    joined = joined.fillna(0, ["_off"] + (["_gmin_prev"] if min_out else []))
     joined = joined.withColumn(out, F.col("_off") + F.col("_local"))
     if min_out:
         joined = joined.withColumn(min_out, F.least(

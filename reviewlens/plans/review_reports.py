@@ -249,15 +249,9 @@ def tier_stacked_shares(scored: DataFrame) -> DataFrame:
 
 def phrase_intervals(rows: DataFrame, replicates: int = 1000, seed: int = 1) -> DataFrame:
     """Exact-size bootstrap (n draws with replacement per replicate) of three means per cohort."""
-    narrow = rows.select("review_id", F.when(F.col("flagged"), "phrase").otherwise("other").alias("cohort"),
-                         F.col("overall").cast("double"), F.col("compound_score").cast("double"),
-                         F.col("word_count").cast("double"))
-    indexed = B.contiguous_index(narrow, "cohort", "review_id")
-    sizes = {r["cohort"]: r["n"] for r in narrow.groupBy("cohort").agg(F.count(F.lit(1)).alias("n")).collect()}
-    draws = B.exact_size_draws(rows.sparkSession, sizes, replicates, seed)
-    drawn = draws.join(indexed, ["cohort", "idx"])
     measures = ["overall", "compound_score", "word_count"]
-    per = drawn.groupBy("cohort", "replicate").agg(*[F.avg(m).alias(m) for m in measures])
+    cohorts = rows.select(F.when(F.col("flagged"), "phrase").otherwise("other").alias("cohort"), *measures)
+    per = B.exact_size_means(cohorts, "cohort", measures, replicates, seed)
     long = per.select("cohort", "replicate", F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])).alias("e")) \
         .select("cohort", "replicate", "e.measure", "e.value")
