@@ -116,13 +116,16 @@ class ReviewStudy:
     """Lazily wired stages of the review study over one data folder.
 
     With a ``store``, every stage is written once as a Parquet stage table and read back,
-    which both hands the tables to other jobs and cuts the lineage between stages.
+    which both hands the tables to other jobs and cuts the lineage between stages.  ``reviews`` and
+    ``products`` take the place of the folder's raw reviews and of the products of its metadata.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, store: StageStore | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, store: StageStore | None = None,
+                 reviews: DataFrame | None = None, products: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.store = store
+        self._given_reviews, self._given_products = reviews, products
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -132,7 +135,7 @@ class ReviewStudy:
 
     @cached_property
     def raw_reviews(self) -> DataFrame:
-        return self.table("product_reviews")
+        return self.table("product_reviews") if self._given_reviews is None else self._given_reviews
 
     @cached_property
     def enriched_reviews(self) -> DataFrame:
@@ -150,7 +153,7 @@ class ReviewStudy:
 
     @property
     def products(self) -> DataFrame:
-        return self._products[0]
+        return self._products[0] if self._given_products is None else self._given_products
 
     @property
     def rejects(self) -> DataFrame:

@@ -119,6 +119,36 @@ def covariate_balance(spark: SparkSession, data_dir: str, bins: int = 10) -> Dat
         (F.col("_c") / F.col("_n")).alias("share"))
 
 
+def mean_differences(sets: DataFrame) -> DataFrame:
+    """Standardized mean difference of each covariate between the arms, at every stage.
+
+    The unit is the root of the mean of both arms' sample variances over all subjects, before and
+    after matching.  Null where an arm is empty or nothing varies.
+    """
+    treated, control = F.col("treat") == 1, F.col("treat") == 0
+
+    def sides(stat, f: str) -> list:
+        return [stat(F.when(arm, F.col(f))) for arm in (treated, control)]
+
+    entries = []
+    for f in FEATURES:
+        (mean_t, mean_c), (var_t, var_c) = sides(F.avg, f), sides(F.var_samp, f)
+        entries.append(F.struct(F.lit(f).alias("covariate"), (mean_t - mean_c).alias("gap"), F.sqrt((var_t + var_c) / 2).alias("unit")))
+    long = sets.groupBy("stage").agg(F.array(*entries).alias("e")).select("stage", F.explode("e").alias("e")).select("stage", "e.*")
+
+    def at(stage: str, column: str):
+        return F.max(F.when(F.col("stage") == stage, F.col(column)))
+
+    return long.groupBy("covariate").agg(*[
+        F.try_divide(at(stage, "gap"), at("unmatched", "unit")).alias(name)
+        for name, stage in (("smd_before", "unmatched"), ("smd_matched", "matched"), ("smd_strata", "strata"))])
+
+
+def matched_pairs_balance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """See how far each matching evens out the covariates of treated and control subjects."""
+    return mean_differences(staged_sets(spark, data_dir).join(subjects(spark, data_dir), "subject_id"))
+
+
 def matched_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = staged_sets(spark, data_dir).join(subjects(spark, data_dir), "subject_id")
     return ST.describe(sets, ["stage", "treat"], "re78")

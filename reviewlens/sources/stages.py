@@ -136,6 +136,12 @@ class StageStore:
         done = self._committed(name)
         return done and done[0]
 
+    def names(self, prefix: str) -> list[str]:
+        """Committed stages whose names start with ``prefix``, sorted."""
+        fs, pattern = _fs(self.spark, f"{self.path(prefix)}*")
+        found = {re.sub(r"\.attempt\d+$", "", s.getPath().getName()) for s in fs.globStatus(pattern) or []}
+        return [name for name in sorted(found) if self.location(name)]
+
     def written_by(self, name: str) -> int | None:
         """The start of the run that finished stage ``name``."""
         done = self._committed(name)

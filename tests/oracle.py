@@ -13,13 +13,15 @@ TABLES = ["product_reviews", "product_lines", "category_map", "disclosure_rules"
           "study_subjects", "labelled_posts"]
 
 
-def duck(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duck(data_dir: str, sql: str, views: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = f"{data_dir}/{t}.parquet"
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name, folder in (views or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder.removeprefix('file:')}/*.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -45,8 +47,9 @@ def bag(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def compare(spark_df, data_dir: str, sql: str, digits: int = 6) -> tuple[bool, str]:
-    cols, expected = duck(data_dir, sql)
+def compare(spark_df, data_dir: str, sql: str, digits: int = 6, views: dict[str, str] | None = None) -> tuple[bool, str]:
+    """``views`` names further tables by the folders that hold them."""
+    cols, expected = duck(data_dir, sql, views)
     got = [tuple(r[c] for c in cols) for r in spark_df.select(*cols).collect()]
     a, b = bag(got, digits), bag(expected, digits)
     if a == b:
