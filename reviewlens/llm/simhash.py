@@ -97,8 +97,10 @@ def edited_texts(docs: DataFrame, bucket_rows: int = 2000) -> DataFrame:
     shares = [i / ranges for i in range(1, ranges)]
     edges = docs.approxQuantile("doc_id", shares, 0.1 / ranges) if shares else []
     cuts = F.from_json(F.lit(json.dumps(sorted({int(e) for e in edges}))), "array<bigint>")
-    rows = docs.select("doc_id", "text", F.aggregate(
-        cuts, F.lit(0), lambda at, cut: at + (F.col("doc_id") > cut).cast("int")).alias("_range"))
+    # The number of cuts below the id, found by halving.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(edges).bit_length()))]) if edges else F.array().cast("array<int>")
+    rows = docs.select("doc_id", "text", F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(cuts, at + step - 1) < F.col("doc_id"), at + step).otherwise(at)).alias("_range"))
     tops = rows.groupBy("_range").agg(F.max("doc_id").alias("doc_id"))
     above = Window.orderBy(F.desc("_range"))
     everything = above.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -87,12 +87,16 @@ def test_leaked_items_match_plain_containment(spark):
     items_df = spark.createDataFrame([(i, t) for i, t in enumerate(items)] + [(3, items[3])], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in contamination.leaked_items(docs(spark, found), items_df).collect()}
 
-    def shingles(t):
+    def shingles(t, n):
         w = re.findall(r"[^\W_]+", (t or "").lower())
-        return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
-
-    expected = {(d, i) for d, t in enumerate(found) for i, item in enumerate(items)
-                if shingles(item) and len(shingles(item) & shingles(t)) >= 0.8 * len(shingles(item))}
+        return {tuple(w[i:i + n]) for i in range(len(w) - n + 1)}
+
+    expected = set()
+    for i, item in enumerate(items):
+        n = min(5, len((item or "").split()))
+        own = shingles(item, n) if n else set()
+        expected |= {(d, i) for d, t in enumerate(found) if own and len(own & shingles(t, n)) >= 0.8 * len(own)}
+    assert any(i == 8 for _, i in expected)
     assert got == expected and len(got) > 15
     assert contamination.drop_contaminated(docs(spark, found), items_df).count() == len(found) - len({d for d, _ in got})
 
