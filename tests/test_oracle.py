@@ -2,7 +2,7 @@
 
 import pytest
 
-from reviewlens.plans import rankings, review_jobs, study, wrangling
+from reviewlens.plans import rankings, review_jobs, review_upkeep, study, wrangling
 from tests.oracle import compare
 
 CASES = [
@@ -27,6 +27,7 @@ CASES = [
     ("earnings_box_stats", study.earnings_box_stats, study.EARNINGS_BOX_STATS_SQL),
     ("zero_earnings_rate", study.zero_earnings_rate, study.ZERO_EARNINGS_RATE_SQL),
     ("subject_group_labels", study.subject_group_labels, study.SUBJECT_GROUP_LABELS_SQL),
+    ("remove_reposted_reviews", review_upkeep.remove_reposted_reviews, review_upkeep.REPOSTS_SQL),
 ]
 
 
