@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from reviewlens.functions.scalar import bin_by_edges, linspace
 from reviewlens.operators import bootstrap as B
 from reviewlens.operators import stats as ST
-from reviewlens.sources.stages import ensure_checkpoint_dir
+from reviewlens.sources.stages import ensure_checkpoint_dir, saved
 
 ELECTRONICS = "Electronics"
 COHORTS = ["incentivized", "other", "whole", "electronics_incentivized", "electronics_other"]
@@ -38,6 +38,7 @@ METRICS = {
                       ("num_reviews_by_category", None)],
 }
 MEASURES = ["overall", "compound_score", "word_count"]
+REPLICATE_COLUMNS = ["review_id", "incentivized", "main_category", "price_tier", *MEASURES]
 
 
 def cohort_label(incentivized: str = "incentivized") -> Column:
@@ -108,19 +109,21 @@ def replicate_rows(scored: DataFrame, replicates: int = 10, seed: int = 1) -> Da
     one weight column per replicate: the aggregate then keeps a handful of buffers and
     stays within whole-stage code generation, and rows drawn zero times are dropped early.
     """
-    narrow = scored.select("review_id", "incentivized", "main_category", "overall", "price_tier",
-                           "compound_score", "word_count")
-    return B.poisson_replicates(explode_cohorts(narrow), "review_id", replicates, seed, salt=["cohort"])
+    return B.poisson_replicates(explode_cohorts(scored.select(REPLICATE_COLUMNS)), "review_id", replicates, seed, salt=["cohort"])
 
 
 def cohort_replicate_table(scored: DataFrame, replicates: int = 10, seed: int = 1) -> DataFrame:
-    """(cohort, replicate, metric, key, value) for the 12 metrics and the compound histogram."""
-    reps = replicate_rows(scored, replicates, seed)
+    """(cohort, replicate, metric, key, value) for the 12 metrics and the compound histogram.
+
+    The measures and then the table are saved, so that no review is scored and no replicate drawn again
+    for every use of the table.
+    """
+    reps = replicate_rows(saved(scored.select(REPLICATE_COLUMNS)), replicates, seed)
     by = ["cohort", "replicate"]
     metrics = report_metrics(reps, by, F.col("w"))
     hist = compound_histogram(reps, by, F.col("w"))
-    return (metrics.unionByName(hist)
-                   .select("cohort", F.col("replicate").cast("int"), "metric", "key", "value"))
+    return saved(metrics.unionByName(hist)
+                        .select("cohort", F.col("replicate").cast("int"), "metric", "key", "value"))
 
 
 def complete_counts(replicate_table: DataFrame, replicates: int = 10) -> DataFrame:

@@ -70,3 +70,19 @@ def test_every_lookup_path_finds_the_same(spark):
         out = ArrayLookup(table, "k", ["v"], **limits).apply(df, "id", "words", "found")
         found.append([r[0] for r in out.orderBy("id").select(F.transform("found", lambda x: x["v"])).collect()])
     assert found == [[[1, None, 2, 1], [], None]] * 3
+
+
+def test_replicate_reports_score_each_review_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(number):
+        scored.add(1)
+        return number % 10 / 10
+
+    rows = spark.range(200).select(
+        F.col("id").alias("review_id"), (F.col("id") % 3 == 0).alias("incentivized"), F.lit("Electronics").alias("main_category"),
+        F.lit(1).alias("price_tier"), (F.col("id") % 5).cast("double").alias("overall"), score("id").alias("compound_score"),
+        F.col("id").alias("word_count"))
+    assert R.interval_report(R.cohort_replicate_table(rows)).count() > 0
+    assert scored.value == 200
