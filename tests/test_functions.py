@@ -77,6 +77,14 @@ def test_main_category_first_mapped_name_in_list_order(spark):
     assert got == {"p1": "B", "p2": None, "p3": None, "p4": "A"}
 
 
+def test_product_lines_are_parsed_once(spark, capsys):
+    lines = spark.createDataFrame([("f", "{'asin': 'A', 'price': 2}"), ("f", "{}")], "file_name string, line string")
+    good, _ = split_product_lines(read_product_lines(lines))
+    good.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [r["asin"] for r in good.collect()] == ["A"]
+
+
 def test_product_lines_keep_strings_and_odd_fields(spark):
     long = "x" * 100_000
     lines = [
