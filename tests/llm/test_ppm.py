@@ -1,6 +1,7 @@
 """Byte model against a plain implementation that walks the contexts one by one."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -49,5 +50,20 @@ def test_scores_match_plain_model(spark, monkeypatch, block_bytes):
         assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (out, len(tokens), sum(words[w] > 0 for w in tokens), total)
 
 
+def test_memory_of_counting_follows_distinct_contexts():
+    """Many pieces with the same contexts take little more memory than a few."""
+    text = " ".join(str(i * i) for i in range(20_000)).encode()
+
+    def peak(pieces):
+        tracemalloc.start()
+        keys, n = ppm.count_contexts(([text], i % 4 > 0) for i in range(pieces))
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert n.sum() == (len(text) + 1) * pieces * 3 // 4 and (keys[1:] > keys[:-1]).all()
+        return used
+
+    assert peak(64) < 1.5 * peak(8)
+
+
 def test_no_rows(spark):
     assert ppm.score_texts(spark.createDataFrame([], "doc_id long, text string, held_out boolean")).count() == 0
