@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reviewlens.llm import tokens
@@ -38,6 +39,24 @@ def test_words_learned_together_keep_their_ids(monkeypatch):
         assert known.of(order) == b"".join(known.encode(" " + w) for w in order)
 
 
+def test_each_different_word_of_many_texts_is_looked_up_once():
+    """Texts that share their words cost one look-up of each word, and keep their ids."""
+    from pathlib import Path
+
+    class Counted(tokens._Ids):
+        asked = 0
+
+        def each(self, words):
+            self.asked += len(words)
+            return super().each(words)
+
+    known = Counted(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(), "<u2")
+    texts = ["the cat sat", "cat the cat", "", " the", "a  b", "sat\u2003 cat", "end \u2003x", "é cat's sat\n"] * 50
+    got = list(tokens._encode_texts(known, pa.array(texts), True, b"\x02\x00"))
+    assert got == [known.encode(t) + b"\x02\x00" for t in texts]
+    assert known.asked <= 10
+
+
 def test_files_give_back_every_document(spark):
     from tokenizers import Tokenizer
 
